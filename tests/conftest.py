@@ -24,7 +24,8 @@ def spark():
         "local[4]", shuffle_partitions=8,
         extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
                "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-               "spark.driver.memory": "4g"})
+               "spark.driver.memory": "4g",
+               "spark.sql.maxMetadataStringLength": "2000"})
     yield session
     session.stop()
 
