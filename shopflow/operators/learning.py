@@ -15,11 +15,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import utc_date, utc_day_start
 from shopflow.operators.common import money, open_orders, product_categories, zero_money
+from shopflow.operators.ranking import count_below
 from shopflow.operators.reviews import admitted_reviews
 from shopflow.operators.sales import orders_with_value
 from shopflow.sources.tables import Tables
@@ -168,3 +169,122 @@ def customer_segments(t: Tables, k: int = 5, as_of: str = "2026-01-01", seed: in
     return (model.transform(per)
             .select("customer_id", F.col("segment").cast("int"), "recency_days", "frequency", "monetary"))
 
+
+
+# --- recommendations -----------------------------------------------------------
+
+def purchases(t: Tables) -> DataFrame:
+    """(customer_id, product_id, order_id, order_ts) of open orders' lines
+    with a product and quantity 1 or more."""
+    lines = (t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
+             .select("order_id", "product_id"))
+    orders = open_orders(t).select("order_id", "customer_id", "order_ts")
+    return lines.join(orders, "order_id").distinct()
+
+
+def _tag_last_order(bought: DataFrame) -> DataFrame:
+    """`bought` with `_held`: the row belongs to the customer's last order
+    (greatest order_ts, ties to the greatest order_id) and the customer has
+    two or more orders."""
+    per_order = bought.select("customer_id", "order_id", "order_ts").distinct()
+    last = (per_order.groupBy("customer_id")
+            .agg(F.max(F.struct("order_ts", "order_id")).alias("_last"), F.count("*").alias("_n"))
+            .select("customer_id", F.col("_last.order_id").alias("_last_id"), "_n"))
+    return (bought.join(last, "customer_id")
+            .withColumn("_held", (F.col("_n") >= 2) & (F.col("order_id") == F.col("_last_id")))
+            .drop("_last_id", "_n"))
+
+
+def holdout_split(bought: DataFrame, with_orders: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(train, held_out), holding out each customer's last order when they
+    have two or more. train is (customer_id, product_id, last_ts), or the
+    remaining purchase rows with `with_orders`; held_out is (customer_id,
+    product_id)."""
+    tagged = _tag_last_order(bought)
+    train = tagged.filter(~F.col("_held")).drop("_held")
+    if not with_orders:
+        train = train.groupBy("customer_id", "product_id").agg(F.max("order_ts").alias("last_ts"))
+    held = tagged.filter(F.col("_held")).select("customer_id", "product_id").distinct()
+    return train, held
+
+
+def hit_rate(recs: DataFrame, held: DataFrame) -> float:
+    """Share of held-out customers with a held-out product among their recommendations."""
+    hits = recs.join(held, ["customer_id", "product_id"]).select("customer_id").distinct().count()
+    total = held.select("customer_id").distinct().count()
+    return hits / total if total else 0.0
+
+
+def recommend(t: Tables, train: DataFrame, k: int = 10, pool: int = 50, half_life_days: float | None = None,
+              affinity: float = 0.0) -> DataFrame:
+    """Top-k products per customer, none among the customer's `train` pairs.
+
+    `train` holds (customer_id, product_id, last_ts): a purchased pair and
+    its latest order time. A product's popularity counts the pairs holding
+    it, each weighted by 2^(-age / half_life_days) where age is the time
+    before the latest purchase of all (no weighting without a half-life),
+    times (1 + affinity x the customer's share of purchases in its
+    category).
+
+    Candidates are the customer's `k + pool + n_bought` most popular
+    products, joined by popularity rank, so at least `k + pool` unbought
+    products always remain and the candidate rows grow linearly with the
+    purchases.
+    """
+    catalog = t.products.select("product_id", "category_id").distinct()
+    if half_life_days:
+        newest = train.agg(F.max("last_ts").alias("_t"))
+        end = newest.first()["_t"]
+        age = (F.unix_micros(F.lit(end)) - F.unix_micros("last_ts")) / F.lit(86_400_000_000.0)
+        weight = F.pow(F.lit(2.0), -age / F.lit(float(half_life_days)))
+    else:
+        weight = F.lit(1.0)
+    pop = (train.groupBy("product_id").agg(F.sum(weight).alias("pop"))
+           .join(catalog.select("product_id"), "product_id", "right")
+           .withColumn("pop", F.coalesce("pop", F.lit(0.0))))
+    order_key = F.struct(F.negative("pop").alias("p"), F.col("product_id").alias("i"))
+    ranks = (count_below(pop.select(order_key.alias("_key")), "_key")
+             .select(F.col("_key.i").alias("product_id"), (F.col("n_below") + 1).alias("rank")))
+    ranked = ranks.join(pop, "product_id").join(catalog, "product_id", "left")
+    pairs = train.select("customer_id", "product_id")
+    n_bought = pairs.groupBy("customer_id").agg(F.count("*").alias("_nb"))
+    wanted = n_bought.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("_nb") + k + pool)).alias("rank"))
+    cand = wanted.join(ranked, "rank").join(pairs, ["customer_id", "product_id"], "left_anti")
+    if affinity:
+        shares = (pairs.join(catalog, "product_id", "left").groupBy("customer_id", "category_id")
+                  .agg(F.count("*").alias("_c"))
+                  .join(n_bought, "customer_id")
+                  .select("customer_id", "category_id", (F.col("_c") / F.col("_nb")).alias("_share")))
+        cand = (cand.join(shares, ["customer_id", "category_id"], "left")
+                .withColumn("pop", F.col("pop") * (F.lit(1.0) + F.lit(affinity) * F.coalesce("_share", F.lit(0.0)))))
+    w = Window.partitionBy("customer_id").orderBy(F.desc("pop"), F.asc("rank"))
+    return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("customer_id", F.col("rank").cast("int"), "product_id"))
+
+
+HALF_LIFE_GRID = (None, 180.0, 60.0)
+
+
+def choose_half_life(t: Tables, bought: DataFrame, grid=HALF_LIFE_GRID, k: int = 10) -> float | None:
+    """The popularity half-life with the best hit rate when each customer's
+    second-to-last order is held out of the training purchases; None (plain
+    counts) wins ties."""
+    train_rows, _ = holdout_split(bought, with_orders=True)
+    fit, val = holdout_split(train_rows)
+    best, best_rate = None, -1.0
+    for h in grid:
+        rate = hit_rate(recommend(t, fit, k, half_life_days=h), val)
+        if rate > best_rate:
+            best, best_rate = h, rate
+    return best
+
+
+def product_recommendations(t: Tables, k: int = 10, half_life_days: float | None = None,
+                            tune: bool = True) -> DataFrame:
+    """Ten products per customer with training purchases, learned from all
+    customers' purchases with each customer's last order held out."""
+    bought = purchases(t)
+    train, _held = holdout_split(bought)
+    if tune and half_life_days is None:
+        half_life_days = choose_half_life(t, bought, k=k)
+    return recommend(t, train, k, half_life_days=half_life_days)

@@ -26,3 +26,8 @@ def rating_prediction(spark: SparkSession, path: str, split: str = "2025-07-01")
 def customer_segments(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
     """Behavioural customer segments from recency, frequency and spend."""
     return ops.customer_segments(load_tables(spark, path), k)
+
+
+def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    """Ten not yet bought products per customer."""
+    return ops.product_recommendations(load_tables(spark, path))

@@ -76,3 +76,17 @@ def test_segments_cover_every_buyer(spark, sf001):
     got = jobs.customer_segments(spark, sf001)
     assert got.select("customer_id").distinct().count() == got.count()
     assert {r["segment"] for r in got.select("segment").distinct().collect()} <= set(range(5))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_recommendations_beat_popularity(spark, which, request):
+    path = request.getfixturevalue(which)
+    t = load_tables(spark, path)
+    train, held = learning.holdout_split(learning.purchases(t))
+    recs = jobs.product_recommendations(spark, path)
+    n_train_customers = train.select("customer_id").distinct().count()
+    assert recs.select("customer_id").distinct().count() == n_train_customers
+    assert recs.groupBy("customer_id").agg(F.countDistinct("product_id").alias("n")).filter("n <> 10").count() == 0
+    assert recs.join(train, ["customer_id", "product_id"]).count() == 0
+    baseline = learning.recommend(t, train, affinity=0.0)
+    assert learning.hit_rate(recs, held) >= learning.hit_rate(baseline, held)
