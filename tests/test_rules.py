@@ -235,3 +235,15 @@ def test_identity_clusters_are_transitive(spark):
                                       customer(5, email=""), customer(6, email="b@x.com"), customer(7, email="b@x.com")])
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in customers.customer_identity_clusters(t).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 2), 7: (6, 2)}
+
+
+def test_normalize_feed_reports_conflicting_keys(spark):
+    from shopflow.operators.normalize import Entity, normalize_feed
+    feed = spark.createDataFrame(
+        [(1, 10, "Widget", "a"), (2, 10, "Widget", "a"), (3, 11, "Gadget", None), (4, 11, "gadget", None),
+         (5, 12, None, "x"), (6, 12, None, None)],
+        "line bigint, product_id bigint, product_name string, tag string")
+    tables, conflicts = normalize_feed(feed, [Entity("products", ("product_id",), ("product_name", "tag"))])
+    assert tables["products"].count() == 5
+    got = {(r["key_value"], r["n_variants"], tuple(r["columns"])) for r in conflicts.collect()}
+    assert got == {("11", 2, ("product_name",)), ("12", 2, ("tag",))}
