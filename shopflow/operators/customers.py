@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions import normalized_email, normalized_phone, source_preference, utc_day_start
+from shopflow.functions import normalized_email, normalized_phone, source_preference, utc_date, utc_day_start
 from shopflow.operators.common import CUSTOMER_ATTRS, latest_customers
+from shopflow.operators.ranking import previous_in_order, running_totals
 from shopflow.session import checkpoint_root
 from shopflow.sources.tables import Tables
 
@@ -53,26 +54,31 @@ def customer_attribute_conflicts(t: Tables) -> DataFrame:
 def customer_history_scd2(t: Tables) -> DataFrame:
     """Validity intervals of each customer's tracked attributes.
 
-    A customer holds one row per source system plus repeats, so the window
-    per customer stays a handful of rows even for the busiest account.
+    A row starts a new version when any tracked attribute differs from the
+    row before it (nulls equal). The row before, the running version number
+    and the next version's start are all found per (customer, day) chunk
+    plus one summary row per chunk, so a customer with very many extract
+    rows is still spread over many tasks.
     """
     rows = t.customers.distinct().withColumn("_src", -source_preference())
-    order = [F.col("updated_at"), F.col("_src"), *[F.col(c).asc_nulls_first() for c in TRACKED]]
-    w = Window.partitionBy("customer_id").orderBy(*order)
+    order = ["updated_at", "_src", *TRACKED]
+    day = utc_date("updated_at")
+    prev = previous_in_order(rows, ["customer_id"], order, day, ["updated_at", *TRACKED])
     same = F.lit(True)
     for c in TRACKED:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    flagged = rows.withColumn("_new", F.when(F.lag("updated_at").over(w).isNull() | ~same, 1).otherwise(0))
-    numbered = flagged.withColumn("version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    versions = (numbered.groupBy("customer_id", "version")
-                .agg(F.min(F.struct("updated_at", "_src", *TRACKED)).alias("_first")))
-    wv = Window.partitionBy("customer_id").orderBy("version")
-    return (versions
-            .withColumn("valid_from", F.col("_first.updated_at"))
-            .withColumn("valid_to", F.lead("valid_from").over(wv))
-            .select("customer_id", "version", "valid_from", "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"),
-                    *[F.col(f"_first.{c}").alias(c) for c in TRACKED]))
+        same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    flagged = (prev.withColumn("_new", F.when(F.col("prev_updated_at").isNull() | ~same, 1).otherwise(0))
+               .drop(*[f"prev_{c}" for c in ["updated_at", *TRACKED]]))
+    numbered = running_totals(flagged, ["customer_id"], order, day, "_new", "_row", "version")
+    versions = (numbered.groupBy("customer_id", F.col("version").cast("int").alias("version"))
+                .agg(F.min(F.struct("updated_at", "_src", *TRACKED)).alias("_first"))
+                .withColumn("valid_from", F.col("_first.updated_at"))
+                .withColumn("_back", -F.col("version")))
+    back_day = F.negative(F.unix_date(utc_date("valid_from")))
+    chained = previous_in_order(versions, ["customer_id"], ["_back"], back_day, ["valid_from"], prefix="next_")
+    return chained.select("customer_id", "version", "valid_from", F.col("next_valid_from").alias("valid_to"),
+                          F.col("next_valid_from").isNull().alias("is_current"),
+                          *[F.col(f"_first.{c}").alias(c) for c in TRACKED])
 
 
 def upsert_customer_dimension(t: Tables, split: str = "2025-01-01") -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import utc_date, utc_day_start
 from shopflow.operators.common import money, open_orders, product_categories, zero_money
-from shopflow.operators.ranking import count_below
+from shopflow.operators.ranking import count_below, top_k_per_group
 from shopflow.operators.reviews import admitted_reviews
 from shopflow.operators.sales import orders_with_value
 from shopflow.sources.tables import Tables
@@ -248,7 +248,7 @@ def recommend(t: Tables, train: DataFrame, k: int = 10, pool: int = 50, half_lif
     ranked = ranks.join(pop, "product_id").join(catalog, "product_id", "left")
     pairs = train.select("customer_id", "product_id")
     n_bought = pairs.groupBy("customer_id").agg(F.count("*").alias("_nb"))
-    wanted = n_bought.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("_nb") + k + pool)).alias("rank"))
+    wanted = _rank_rows(n_bought.select("customer_id", (F.col("_nb") + k + pool).alias("_want")))
     cand = wanted.join(ranked, "rank").join(pairs, ["customer_id", "product_id"], "left_anti")
     if affinity:
         shares = (pairs.join(catalog, "product_id", "left").groupBy("customer_id", "category_id")
@@ -257,9 +257,25 @@ def recommend(t: Tables, train: DataFrame, k: int = 10, pool: int = 50, half_lif
                   .select("customer_id", "category_id", (F.col("_c") / F.col("_nb")).alias("_share")))
         cand = (cand.join(shares, ["customer_id", "category_id"], "left")
                 .withColumn("pop", F.col("pop") * (F.lit(1.0) + F.lit(affinity) * F.coalesce("_share", F.lit(0.0)))))
-    w = Window.partitionBy("customer_id").orderBy(F.desc("pop"), F.asc("rank"))
-    return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("customer_id", F.col("rank").cast("int"), "product_id"))
+    top = top_k_per_group(cand, ["customer_id"], [F.desc("pop"), F.asc("rank")], k, rank_col="_pos",
+                          salt_of=["product_id"])
+    return top.select("customer_id", F.col("_pos").cast("int").alias("rank"), "product_id")
+
+
+def _rank_rows(wants: DataFrame, block: int = 4096) -> DataFrame:
+    """(customer_id, rank) for rank 1.._want of every customer.
+
+    Ranks are made in blocks: one row per block first, shuffled by
+    (customer, block), then expanded, so a customer who wants very many
+    ranks is spread over many tasks.
+    """
+    blocks = (wants.select("customer_id", "_want",
+                           F.explode(F.sequence(F.lit(0), F.floor((F.col("_want") - 1) / block).cast("int")))
+                           .alias("_blk"))
+              .repartition("customer_id", "_blk"))
+    lo = F.col("_blk") * block + 1
+    hi = F.least(F.col("_want"), (F.col("_blk") + 1) * block)
+    return blocks.select("customer_id", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))).alias("rank"))
 
 
 HALF_LIFE_GRID = (None, 180.0, 60.0)

@@ -63,17 +63,17 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], chunk: C
     local = base
     for c in carry:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w_local))
-    local = local.withColumn("_first", F.row_number().over(w_local) == 1)
+    local = local.withColumn("_is_head", F.row_number().over(w_local) == 1)
     last = (base.groupBy(*keys, "_chunk")
             .agg(F.max(F.struct(*[F.col(o) for o in order], *[F.col(c).alias(f"_c_{c}") for c in carry]))
                  .alias("_last")))
     w_prev = Window.partitionBy(*keys).orderBy("_chunk")
-    prev_last = last.select(*keys, "_chunk", F.lag("_last").over(w_prev).alias("_pl"))
+    prev_last = last.select(*keys, "_chunk", F.lag("_last").over(w_prev).alias("_prev_last"))
     out = local.join(prev_last, [*keys, "_chunk"])
     for c in carry:
         out = out.withColumn(f"{prefix}{c}",
-                             F.when(F.col("_first"), F.col(f"_pl._c_{c}")).otherwise(F.col(f"_lag_{c}")))
-    return out.drop("_chunk", "_first", "_pl", *[f"_lag_{c}" for c in carry])
+                             F.when(F.col("_is_head"), F.col(f"_prev_last._c_{c}")).otherwise(F.col(f"_lag_{c}")))
+    return out.drop("_chunk", "_is_head", "_prev_last", *[f"_lag_{c}" for c in carry])
 
 
 def count_below(df: DataFrame, value: str, partitions: int | None = None) -> DataFrame:
