@@ -67,13 +67,14 @@ def customer_history_scd2(t: Tables) -> DataFrame:
     same = F.lit(True)
     for c in TRACKED:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    checkpoint_root(t.spark)
     flagged = (prev.withColumn("_new", F.when(F.col("prev_updated_at").isNull() | ~same, 1).otherwise(0))
-               .drop(*[f"prev_{c}" for c in ["updated_at", *TRACKED]]))
+               .drop(*[f"prev_{c}" for c in ["updated_at", *TRACKED]])).checkpoint()
     numbered = running_totals(flagged, ["customer_id"], order, day, "_new", "_row", "version")
     versions = (numbered.groupBy("customer_id", F.col("version").cast("int").alias("version"))
                 .agg(F.min(F.struct("updated_at", "_src", *TRACKED)).alias("_first"))
                 .withColumn("valid_from", F.col("_first.updated_at"))
-                .withColumn("_back", -F.col("version")))
+                .withColumn("_back", -F.col("version"))).checkpoint()
     back_day = F.negative(F.unix_date(utc_date("valid_from")))
     chained = previous_in_order(versions, ["customer_id"], ["_back"], back_day, ["valid_from"], prefix="next_")
     return chained.select("customer_id", "version", "valid_from", F.col("next_valid_from").alias("valid_to"),

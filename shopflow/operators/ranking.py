@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import checkpoint_root
+
 
 def _cols(names):
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -85,7 +87,9 @@ def count_below(df: DataFrame, value: str, partitions: int | None = None) -> Dat
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_k"))
+    checkpoint_root(spark)
+    # Checkpointed once: the range-partition sample and the offsets both read it.
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_k")).checkpoint()
     ranged = counts.repartitionByRange(partitions, value).withColumn("_p", F.spark_partition_id())
     w_in = Window.partitionBy("_p").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_b", F.coalesce(F.sum("_k").over(w_in), F.lit(0)))

@@ -32,6 +32,7 @@ from shopflow.operators.ranking import (
     top_k_per_group,
 )
 from shopflow.schema import CANCELLED
+from shopflow.session import checkpoint_root
 from shopflow.sources.tables import Tables
 
 
@@ -129,6 +130,8 @@ def supplier_revenue_ranking(t: Tables) -> DataFrame:
                     .groupBy("supplier_id")
                     .agg(F.countDistinct("order_id").alias("n_orders"), _sum_money().alias("revenue"))
                     .join(suppliers, "supplier_id"))
+    checkpoint_root(t.spark)
+    per_supplier = per_supplier.checkpoint()
     below = count_below(per_supplier.select(F.negative("revenue").alias("_neg")), "_neg")
     return (per_supplier.withColumn("_neg", F.negative("revenue"))
             .join(below, "_neg")
@@ -322,9 +325,13 @@ def rfm_segments(t: Tables, as_of: str = "2026-01-01") -> DataFrame:
                     .withColumn("recency_days",
                                 F.datediff(F.lit(dt.date.fromisoformat(as_of)), utc_date("_last")).cast("int"))
                     .drop("_last"))
-    out = per_customer.withColumn("_neg_recency", F.negative("recency_days"))
+    # Written once to the checkpoint folder: the three score lookups and
+    # their range-partition samples all read it instead of recomputing it.
+    checkpoint_root(t.spark)
+    base = per_customer.withColumn("_neg_recency", F.negative("recency_days")).checkpoint()
+    out = base
     for measure, score in (("_neg_recency", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
-        below = count_below(out.select(measure), measure)
+        below = count_below(base.select(measure), measure)
         out = (out.join(below, measure)
                .withColumn(score, (F.lit(1) + F.floor(F.lit(5) * F.col("n_below") / F.col("n_total"))).cast("int"))
                .drop("n_below", "n_total"))
