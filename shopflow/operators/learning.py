@@ -278,7 +278,7 @@ def _rank_rows(wants: DataFrame, block: int = 4096) -> DataFrame:
     return blocks.select("customer_id", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))).alias("rank"))
 
 
-HALF_LIFE_GRID = (None, 180.0, 60.0)
+HALF_LIFE_GRID = (None, 90.0)
 
 
 def choose_half_life(t: Tables, bought: DataFrame, grid=HALF_LIFE_GRID, k: int = 10) -> float | None:
