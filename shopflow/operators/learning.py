@@ -22,6 +22,7 @@ from shopflow.functions import utc_date, utc_day_start
 from shopflow.operators.common import money, open_orders, product_categories, zero_money
 from shopflow.operators.ranking import count_below, top_k_per_group
 from shopflow.operators.reviews import admitted_reviews
+from shopflow.session import checkpoint_root
 from shopflow.operators.sales import orders_with_value
 from shopflow.sources.tables import Tables
 
@@ -215,8 +216,8 @@ def hit_rate(recs: DataFrame, held: DataFrame) -> float:
     return hits / total if total else 0.0
 
 
-def recommend(t: Tables, train: DataFrame, k: int = 10, pool: int = 50, half_life_days: float | None = None,
-              affinity: float = 0.0) -> DataFrame:
+def recommend(t: Tables, train: DataFrame, k: int = 10, pool: int | None = None,
+              half_life_days: float | None = None, affinity: float = 0.0) -> DataFrame:
     """Top-k products per customer, none among the customer's `train` pairs.
 
     `train` holds (customer_id, product_id, last_ts): a purchased pair and
@@ -229,8 +230,11 @@ def recommend(t: Tables, train: DataFrame, k: int = 10, pool: int = 50, half_lif
     Candidates are the customer's `k + pool + n_bought` most popular
     products, joined by popularity rank, so at least `k + pool` unbought
     products always remain and the candidate rows grow linearly with the
-    purchases.
+    purchases. Ranking by popularity alone needs no extra pool: its top k
+    unbought products are always among the first `k + n_bought`.
     """
+    if pool is None:
+        pool = 50 if affinity else 0
     catalog = t.products.select("product_id", "category_id").distinct()
     if half_life_days:
         newest = train.agg(F.max("last_ts").alias("_t"))
@@ -287,6 +291,7 @@ def choose_half_life(t: Tables, bought: DataFrame, grid=HALF_LIFE_GRID, k: int =
     counts) wins ties."""
     train_rows, _ = holdout_split(bought, with_orders=True)
     fit, val = holdout_split(train_rows)
+    fit, val = fit.checkpoint(), val.checkpoint()
     best, best_rate = None, -1.0
     for h in grid:
         rate = hit_rate(recommend(t, fit, k, half_life_days=h), val)
@@ -299,8 +304,11 @@ def product_recommendations(t: Tables, k: int = 10, half_life_days: float | None
                             tune: bool = True) -> DataFrame:
     """Ten products per customer with training purchases, learned from all
     customers' purchases with each customer's last order held out."""
-    bought = purchases(t)
-    train, _held = holdout_split(bought)
+    # Written once to the checkpoint folder: validation and the final fit
+    # both read the purchases instead of re-joining lines and orders.
+    checkpoint_root(t.spark)
+    bought = purchases(t).checkpoint()
+    train = holdout_split(bought)[0].checkpoint()
     if tune and half_life_days is None:
         half_life_days = choose_half_life(t, bought, k=k)
     return recommend(t, train, k, half_life_days=half_life_days)
