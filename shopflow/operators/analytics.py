@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import age_years, line_amount, utc_date, utc_day_start
 from shopflow.operators.common import (
-    delivered_orders,
     delivered_pairs,
     distinct_lines,
     distinct_orders,

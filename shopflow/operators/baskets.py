@@ -7,8 +7,6 @@ baskets and still count towards the number of baskets.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +71,3 @@ def association_rules(t: Tables, min_share: float = 0.005, min_confidence: float
     return (rules.withColumn("_k", F.array_sort(F.concat("antecedent", F.array("consequent"))))
             .join(sets, "_k")
             .select("antecedent", "consequent", "n_orders", "confidence", "lift"))
-
-
-def min_count(min_share: float, n: int) -> int:
-    return int(math.ceil(min_share * n))
