@@ -23,6 +23,7 @@ from shopflow.functions import hour_start, line_amount
 from shopflow.operators.common import distinct_orders
 from shopflow.operators.reviews import judge_reviews
 from shopflow.schema import CANCELLED, SCHEMAS
+from shopflow.session import checkpoint_root
 from shopflow.sources import fs
 from shopflow.sources.tables import Tables
 
@@ -93,21 +94,24 @@ def restock_stream(t: Tables, landing: str, ledger: str, checkpoint: str, availa
     """Stock movements for cancellation events, each order restocked once.
 
     The first cancellation event of an order passes the keyed dedupe; later
-    copies and repeats never do, however late. Each micro-batch then keeps
-    orders known to customer_orders and not cancelled there, and sums their
-    restockable lines per (order, product).
+    copies and repeats never do, however late. Each micro-batch then looks
+    up the restockable units per (order, product) of orders known to
+    customer_orders and not cancelled there.
     """
     _use_rocksdb(t.spark)
+    checkpoint_root(t.spark)
     firsts = (read_feed(t.spark, landing, "order_events", max_files_per_trigger)
               .filter(F.col("status_id") == CANCELLED).select("order_id").dropDuplicates(["order_id"]))
     orders = distinct_orders(t).filter(F.col("status_id") != CANCELLED).select("order_id")
+    # The restockable units of every order that could still be cancelled,
+    # computed once per run from the fixed tables; batches only look them up.
+    units = (t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
+             .join(orders, "order_id").distinct()
+             .groupBy("order_id", "product_id").agg(F.sum("quantity").cast("long").alias("units"))
+             .filter(F.col("units") > 0)).checkpoint()
 
     def build(batch: DataFrame, _batch_id: int) -> DataFrame:
-        ids = batch.join(orders, "order_id", "left_semi")
-        lines = (t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
-                 .join(ids, "order_id", "left_semi").distinct())
-        return (lines.groupBy("order_id", "product_id").agg(F.sum("quantity").cast("long").alias("units"))
-                .filter(F.col("units") > 0))
+        return units.join(batch.select("order_id").distinct(), "order_id", "left_semi")
 
     writer = firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_per_batch(ledger, build))
     return _trigger(writer, available_now).start()
@@ -172,11 +176,15 @@ def hourly_revenue_stream(t: Tables, landing: str, sink: str, checkpoint: str, l
               .withWatermark("order_ts", lateness)
               .dropDuplicates(["order_id", "order_ts"]))
 
+    # Gross value per order from the fixed order_items table, computed once
+    # per run; each batch joins its new orders to it.
+    checkpoint_root(t.spark)
+    values = (t.order_items.distinct().groupBy("order_id")
+              .agg(F.sum(line_amount()).alias("_v"))).checkpoint()
+
     def build(batch: DataFrame, _batch_id: int) -> DataFrame:
         orders = batch.select("order_id", "order_ts")
-        lines = (t.order_items.join(orders.select("order_id"), "order_id", "left_semi").distinct()
-                 .groupBy("order_id").agg(F.sum(line_amount()).alias("_v")))
-        return (orders.join(lines, "order_id", "left")
+        return (orders.join(values, "order_id", "left")
                 .groupBy(hour_start("order_ts").alias("window_start"))
                 .agg(F.count("*").alias("n_orders"),
                      F.coalesce(F.sum("_v"), F.lit(0)).cast("decimal(28,2)").alias("gross_value")))
