@@ -12,6 +12,7 @@ from shopflow.functions.columns import (
     utc_date,
     utc_day_start,
 )
+from shopflow.functions.sql import register_sql_functions
 
 __all__ = [
     "age_years",
@@ -21,6 +22,7 @@ __all__ = [
     "month_start",
     "normalized_email",
     "normalized_phone",
+    "register_sql_functions",
     "source_preference",
     "utc_date",
     "utc_day_start",

@@ -19,6 +19,8 @@ explicit broadcast hint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,16 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[Column],
             .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols]))
 
 
+def consolidate(sources: list[DataFrame], keys: list[str], order: list[Column]) -> DataFrame:
+    """Merge fragmented extracts of one entity into one row per key.
+
+    The extracts are stacked by column name (a column missing from one
+    extract is null there) and each key keeps its greatest row by `order`.
+    """
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
+    return latest_by_key(merged, keys, order, [c for c in merged.columns if c not in keys])
+
+
 def latest_customers(t: Tables, cols: list[str] | None = None) -> DataFrame:
     """One row per customer_id: the attributes of its latest extract row."""
     cols = list(cols or CUSTOMER_ATTRS)

@@ -247,3 +247,27 @@ def test_normalize_feed_reports_conflicting_keys(spark):
     assert tables["products"].count() == 5
     got = {(r["key_value"], r["n_variants"], tuple(r["columns"])) for r in conflicts.collect()}
     assert got == {("11", 2, ("product_name",)), ("12", 2, ("tag",))}
+
+
+def test_consolidate_extracts_with_different_columns(spark):
+    from shopflow.operators.common import consolidate
+    web = spark.createDataFrame([(1, "2025-01-01", "a@x.com", "web"), (2, "2025-01-01", "b@x.com", "web")],
+                                "id long, updated string, email string, src string")
+    store = spark.createDataFrame([(1, "2025-02-01", "555", "store")], "id long, updated string, phone string, src string")
+    got = {r["id"]: (r["src"], r["email"], r["phone"])
+           for r in consolidate([web, store], ["id"], [F.col("updated")]).collect()}
+    assert got == {1: ("store", None, "555"), 2: ("web", "b@x.com", None)}
+
+
+def test_sql_functions_match_column_functions(spark):
+    from shopflow.functions.sql import register_sql_functions
+    register_sql_functions(spark)
+    row = spark.sql("""SELECT age_years(DATE'1960-02-29', DATE'2001-02-28') AS a,
+                              age_years(DATE'1960-02-29', DATE'2001-03-01') AS b,
+                              age_years(NULL, DATE'2001-03-01') AS c,
+                              line_total(3, CAST(0.10 AS DECIMAL(12,2))) AS d,
+                              utc_date(TIMESTAMP'2025-12-31 23:59:59') AS e,
+                              normalized_email('  A@X.com ') AS f, normalized_phone('555-12') AS g""").first()
+    assert (row.a, row.b, row.c, str(row.d), row.f, row.g) == (40, 41, None, "0.30", "a@x.com", None)
+    plan = spark.sql("SELECT age_years(DATE'1960-02-29', DATE'2001-02-28')")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
