@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import customers as ops
 from shopflow.plans.sqlparts import LATEST_CUSTOMERS
+from shopflow.session import new_work_path
 from shopflow.sources import load_tables
 
 
@@ -42,9 +43,12 @@ FROM l WHERE value IS NOT NULL GROUP BY customer_id, field HAVING count(DISTINCT
 """
 
 
-def customer_history_scd2(spark: SparkSession, path: str) -> DataFrame:
-    """Validity-interval history of every customer's attributes."""
-    return ops.customer_history_scd2(load_tables(spark, path))
+def customer_history_scd2(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Validity-interval history of every customer's attributes, written as
+    a table below `out` (or a fresh folder) and read back."""
+    target = f"{(out or new_work_path(spark, 'customer_history')).rstrip('/')}/history"
+    ops.customer_history_scd2(load_tables(spark, path)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 _TRACKED = ", ".join(ops.TRACKED)
@@ -75,9 +79,13 @@ def customer_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
     return ops.customer_identity_clusters(load_tables(spark, path))
 
 
-def upsert_customer_dimension(spark: SparkSession, path: str, split: str = "2025-01-01") -> DataFrame:
-    """The dimension of older extract rows merged with the newer batch."""
-    return ops.upsert_customer_dimension(load_tables(spark, path), split)
+def upsert_customer_dimension(spark: SparkSession, path: str, split: str = "2025-01-01",
+                              out: str | None = None) -> DataFrame:
+    """The dimension of older extract rows merged with the newer batch,
+    written as a table below `out` (or a fresh folder) and read back."""
+    target = f"{(out or new_work_path(spark, 'customer_dimension')).rstrip('/')}/dimension"
+    ops.upsert_customer_dimension(load_tables(spark, path), split).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 _COLS = "customer_id, source_system, updated_at, full_name, email, phone, date_of_birth, country_code, is_active, deactivated_on"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import integrity as ops
+from shopflow.session import new_work_path
 from shopflow.sources import load_tables
 
 
@@ -48,9 +50,21 @@ GROUP BY {ccol}"""
     for child, ccol, parent, pcol in ops.LINKS)
 
 
-def enforce_integrity(spark: SparkSession, path: str) -> DataFrame:
-    """Every product row with its accepted flag and broken rules."""
-    return ops.enforce_integrity(load_tables(spark, path))
+def enforce_integrity(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Every product row with its accepted flag and broken rules.
+
+    The checked rows are written once; accepted products (without reasons)
+    and rejected ones (with them) are then written from that copy below
+    `out` (or a fresh folder).
+    """
+    t = load_tables(spark, path)
+    root = (out or new_work_path(spark, "enforce_integrity")).rstrip("/")
+    ops.with_reasons(t.products, ops.product_rules(t)).write.mode("errorifexists").parquet(f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    ok = F.size("reasons") == 0
+    checked.filter(ok).drop("reasons").write.mode("errorifexists").parquet(f"{root}/accepted")
+    checked.filter(~ok).write.mode("errorifexists").parquet(f"{root}/rejected")
+    return checked.select("product_id", ok.alias("accepted"), "reasons")
 
 
 ENFORCE_INTEGRITY_SQL = """

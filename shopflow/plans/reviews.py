@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import reviews as ops
+from shopflow.schema import SCHEMAS
+from shopflow.session import new_work_path
 from shopflow.sources import load_tables
 
 _JUDGED = """
@@ -19,11 +21,22 @@ judged AS (
   FROM subs s LEFT JOIN bought b USING (customer_id, product_id))"""
 
 
-def admit_reviews(spark: SparkSession, path: str) -> DataFrame:
+def admit_reviews(spark: SparkSession, path: str, stored: str | None = None,
+                  out: str | None = None) -> DataFrame:
     """Outcome per submitted review_id: only authentic, validly rated reviews
-    are accepted."""
-    outcomes, _stored = ops.admit_reviews(load_tables(spark, path))
-    return outcomes
+    are accepted.
+
+    `stored` names a folder of reviews admitted earlier (none by default).
+    The new stored reviews (earlier ones plus the accepted submissions) and
+    the outcomes are written below `out` (or a fresh folder).
+    """
+    t = load_tables(spark, path)
+    earlier = spark.read.schema(SCHEMAS["reviews"]).parquet(stored) if stored else None
+    outcomes, new_stored = ops.admit_reviews(t, stored=earlier)
+    root = (out or new_work_path(spark, "admit_reviews")).rstrip("/")
+    new_stored.write.mode("errorifexists").parquet(f"{root}/reviews")
+    outcomes.write.mode("errorifexists").parquet(f"{root}/outcomes")
+    return spark.read.parquet(f"{root}/outcomes")
 
 
 ADMIT_REVIEWS_SQL = f"""

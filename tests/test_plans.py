@@ -11,8 +11,9 @@ import pytest
 
 import shopflow.plans
 
-# Jobs that write tables while they run; their operators are covered below.
+# Modules and jobs that write tables while they run.
 WRITING = {"changes", "snapshots"}
+WRITING_JOBS = {"customer_history_scd2", "upsert_customer_dimension", "enforce_integrity", "admit_reviews"}
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -34,7 +35,7 @@ def plan_text(df) -> str:
 
 
 LAZY = [p for p in _lazy_jobs() if p.id not in {"frequent_itemsets", "association_rules",
-                                                  "customer_identity_clusters"}]
+                                                  "customer_identity_clusters"} | WRITING_JOBS]
 
 
 @pytest.mark.parametrize("job", LAZY)
