@@ -117,10 +117,11 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "custom
     """(node, component) with component the smallest node id reachable
     through shared keys.
 
-    Minimum labels alternate between nodes and keys until no label moves.
-    Each round is two grouped minimums and two equi-joins over the link list,
-    never a pairing of the nodes that share a key, so a key held by very many
-    nodes costs one row per holder. Lineage is cut with a reliable checkpoint.
+    Minimum labels alternate between nodes and keys until no label moves,
+    and each node also takes its label's label (pointer jumping). Each round
+    is two grouped minimums and three equi-joins, never a pairing of the
+    nodes that share a key, so a key held by very many nodes costs one row
+    per holder. Lineage is cut with a reliable checkpoint.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -131,9 +132,16 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "custom
         rounds += 1
         key_min = links.join(labels, node).groupBy(key).agg(F.min("label").alias("_kl"))
         node_min = links.join(key_min, key).groupBy(node).agg(F.min("_kl").alias("_nl"))
-        nxt = (labels.join(node_min, node, "left")
-               .select(node, F.least("label", F.coalesce("_nl", "label")).alias("label"),
-                       (F.col("_nl") < F.col("label")).alias("_moved")))
+        stepped = (labels.join(node_min, node, "left")
+                   .select(node, F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("_nl", "label")).alias("label")))
+        # Pointer jumping: a node also takes the label of its label, which
+        # is in the same component, so long chains collapse in few rounds.
+        parents = stepped.select(F.col(node).alias("_pn"), F.col("label").alias("_pl"))
+        nxt = (stepped.join(parents, stepped["label"] == parents["_pn"], "left")
+               .select(node, F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old")
+               .withColumn("_moved", F.col("label") < F.col("_old"))
+               .drop("_old"))
         if rounds % checkpoint_every == 0:
             nxt = nxt.checkpoint()
         moved = nxt.filter(F.col("_moved")).limit(1).count()
