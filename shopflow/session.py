@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,15 +20,21 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "shopflow", extra: dict[str, str] | None = None) -> SparkSession:
+                  app_name: str = "shopflow", extra: dict[str, str] | None = None,
+                  work_dir: str | None = None) -> SparkSession:
     """A session with the settings above, for local runs and tests.
 
+    `work_dir` is the folder for checkpoints and intermediate tables, which
+    change jobs, streams and other jobs of several steps need.
+
     On a cluster, pass the cluster master and size shuffle partitions so one
     partition holds roughly 128-256 MB of shuffled data.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if work_dir:
+        conf["spark.checkpoint.dir"] = work_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -41,19 +46,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from `spark.checkpoint.dir` (or a checkpoint folder already set on
-    the context). Only a local-mode session without one gets a fresh
-    temporary folder; a cluster session must name a shared folder.
+    Read from the session's `spark.checkpoint.dir`, or else the checkpoint
+    folder set on its context. All executors must reach it, so there is no
+    fallback to a temporary folder of one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="shopflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("this job stores intermediate tables: name a folder shared by the cluster "
+                           "in spark.checkpoint.dir, or pass work_dir to build_session")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
