@@ -14,8 +14,9 @@ may reach the limit is confirmed on the full sets.
 
 Texts with the same words are compared once. In each band, every text is first
 compared with the band's first one alone. Only texts of one band that end up in
-different groups are then estimated with each other. Bands with very many such
-texts are split by all other bands, which similar texts share as well.
+different groups are then compared with each other, until their groups are
+linked. Bands with very many such texts are split by all other bands, as
+similar texts agree in more than one.
 
 Null texts and texts without words are linked with nothing. Shingles are
 compared by 50-bit hashes. Two texts at the very limit are missed with a chance
@@ -123,35 +124,78 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(estimate(equal) >= MIN_ESTIMATE))
 
 
-def _across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among texts of one band that belong to different groups; rows come ordered by band."""
-
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        band, node, group = (rows[c].to_numpy() for c in ("band", "node", "group"))
-        registers = _matrix(rows["registers"])
-        found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-        edges = [0, *np.flatnonzero(np.diff(band)) + 1, len(band)]
-        for begin, end in zip(edges, edges[1:]):
-            for i in range(begin, end - 1):
-                other = np.flatnonzero(group[i + 1: end] != group[i]) + i + 1
-                if len(other):
-                    other = other[estimate((registers[other] == registers[i]).sum(1)) >= MIN_ESTIMATE]
-                    found.append(np.stack([np.minimum(node[other], node[i]), np.maximum(node[other], node[i])], 1))
-        a, b = np.unique(np.concatenate(found), axis=0).T
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
+def _by_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one band after the other, from batches that are ordered by band."""
     waiting: pa.Table | None = None
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = pa.Table.from_batches([batch])
         waiting = rows if waiting is None else pa.concat_tables([waiting, rows])
-        last = int(np.searchsorted(waiting["band"].to_numpy(), waiting["band"][-1].as_py()))
-        if last:
-            yield pairs(waiting.slice(0, last))
-            waiting = waiting.slice(last)
+        edges = [0, *np.flatnonzero(np.diff(waiting["band"].to_numpy())) + 1]
+        for begin, end in zip(edges, edges[1:]):
+            yield waiting.slice(begin, end - begin)
+        waiting = waiting.slice(edges[-1])
     if waiting is not None:
-        yield pairs(waiting)
+        yield waiting
+
+
+def _candidates(rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text of a band, later ones of other groups that are likely similar.
+
+    Texts that agree in several bands are candidates in the first of them
+    alone; where that band was split, in its part by the second. `group` may
+    change meanwhile.
+    """
+    registers, at, other = _matrix(rows["registers"]), rows["at"][0].as_py(), rows["other"][0].as_py()
+    for i in range(len(group) - 1):
+        far = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        if len(far):
+            equal = registers[far] == registers[i]
+            likely = estimate(equal.sum(1)) >= MIN_ESTIMATE
+            far, agree = far[likely], equal[likely].reshape(-1, REGISTERS // BAND, BAND).all(2)
+            own = agree.argmax(1) == at
+            if other >= 0:
+                agree[:, at] = False
+                own &= agree.argmax(1) == other
+            if own.any():
+                yield i, far[own]
+
+
+def _with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the texts that are likely similar to one of another group."""
+    for rows in _by_band(batches):
+        wanted = np.zeros(len(rows), bool)
+        for i, others in _candidates(rows, rows["group"].to_numpy()):
+            wanted[i] = wanted[others] = True
+        if wanted.any():
+            yield from rows.filter(pa.array(wanted)).combine_chunks().to_batches()
+
+
+def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare candidates of different groups in full until their groups are linked."""
+    for rows in _by_band(batches):
+        sets: list[np.ndarray] = []
+        for batch in rows.to_batches():
+            for block in tb.blocks(batch):
+                row, hashes, _ = shingles(block)
+                sets += np.split(hashes, np.searchsorted(row, np.arange(1, block.rows)))
+        node, group, links = rows["node"].to_numpy(), rows["group"].to_numpy().copy(), []
+        for i, others in _candidates(rows, group):
+            for j in others:
+                if group[i] != group[j] and similar(sets[i], sets[j]):
+                    links.append(sorted((int(node[i]), int(node[j]))))
+                    group[group == group[j]] = group[i]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+
+
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Do two sets of ascending hashes reach the limit?"""
+    if not len(one) or not len(other) or PERCENT * max(len(one), len(other)) > 100 * min(len(one), len(other)):
+        return False
+    shared = int((one[np.minimum(np.searchsorted(one, other), len(one) - 1)] == other).sum())
+    return 100 * shared >= PERCENT * (len(one) + len(other) - shared)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +210,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = hashes[cut[i]: cut[i + 1]]
                 if leads[block.first + i]:
                     leader = own
-                elif len(own) and len(leader):
-                    shared = int((leader[np.minimum(np.searchsorted(leader, own), len(leader) - 1)] == own).sum())
-                    found[block.first + i] = 100 * shared >= PERCENT * (len(own) + len(leader) - shared)
+                else:
+                    found[block.first + i] = similar(leader, own)
         yield batch.select(["a", "b"]).filter(pa.array(found))
 
 
@@ -213,7 +256,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("row_no").alias("node"), F.first("registers").alias("registers"),
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")).alias("best")), "word-classes")
     sketch = classes.select("node", "registers")
-    bands = sketch.select("node", F.explode(_bands()).alias("band"))
+    bands = sketch.select("node", F.posexplode(_bands()).alias("at", "band"))
     shared = stored(bands.join(bands.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("n"))
                                .filter("n > 1"), "band"), "shared-bands")
     texts = stored(rows.join(shared.select(F.col("node").alias("row_no")).distinct(), "row_no")
@@ -224,12 +267,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = confirmed(likely, texts)
     placed = shared.join(_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
     split = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo != hi")
-    apart = placed.join(split.select("band"), "band").join(sketch, "node").select("band", "node", "group", "registers", "n")
-    crowds = (apart.filter(F.col("n") > CROWD).withColumn("other", F.explode(_bands()))
-              .withColumn("band", F.xxhash64("band", "other")).drop("other"))
-    across = (apart.filter(F.col("n") <= CROWD).unionByName(crowds).repartition("band").sortWithinPartitions("band")
-              .mapInArrow(_across_groups, "a long, b long").distinct())
-    groups = _groups(links.unionByName(confirmed(across, texts)))
+    apart = placed.join(split.select("band"), "band").join(sketch, "node").select(
+        "band", "at", F.lit(-1).alias("other"), "node", "group", "registers", "n")
+    crowds = (apart.filter(F.col("n") > CROWD).select("*", F.posexplode(_bands()).alias("_other", "_band"))
+              .filter("_other != at").withColumn("band", F.xxhash64("band", "_other", "_band"))
+              .withColumn("other", F.col("_other")).drop("_other", "_band"))
+    row = "band long, at int, other int, node long, group long, registers binary"
+    across = stored(apart.filter(F.col("n") <= CROWD).unionByName(crowds).drop("n")
+                    .repartition("band").sortWithinPartitions("band").mapInArrow(_with_candidates, row), "candidates")
+    more = stored(across.join(texts, "node").repartition("band").sortWithinPartitions("band")
+                  .mapInArrow(_link_groups, "a long, b long"), "links-across")
+    groups = _groups(links.unionByName(more))
     members = classes.join(groups, "node", "left").select("words", F.coalesce("group", "node").alias("group"), "best")
     chosen = members.groupBy("group").agg(F.min("best").alias("best"))
     best = members.select("words", "group").join(chosen, "group").select("words", "best")
