@@ -186,7 +186,7 @@ def score_texts(docs: DataFrame, held_out: Column, nodes: int = NODES, frequent:
     counts = count_corpus(docs.filter(~held_out))
     words = counts.filter("of_words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = words.filter(F.col("n") * frequent >= tokens)
+    often = words.filter((F.col("n") * frequent >= tokens) | (F.col("key") == END_WORD))
     pairs = sorted((r["key"], r["n"]) for r in often.select("key", "n").collect())
     model = docs.sparkSession.sparkContext.broadcast((
         fit(counts.filter(~F.col("of_words")), nodes),

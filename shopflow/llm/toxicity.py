@@ -187,11 +187,13 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 3) -> Network | None:
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
     steps = 0
 
-    def learn(chosen: np.ndarray, rate: float, batch: int = 1024) -> None:
+    def learn(chosen: np.ndarray, rate: float, batch: int = 1024, least_steps: int = 1) -> None:
+        """Steps over the chosen windows, again and again where they are few."""
         nonlocal steps
         y = labels[row[chosen]]
         heavy = np.where(y == 1, 0.5 / max(y.mean(), 1e-3), 0.5 / max(1 - y.mean(), 1e-3))
-        for part in np.array_split(g.permutation(len(chosen)), max(1, len(chosen) // batch)):
+        parts = max(1, len(chosen) // batch)
+        for part in (p for _ in range(-(-least_steps // parts)) for p in np.array_split(g.permutation(len(chosen)), parts)):
             steps += 1
             i = chosen[part]
             slopes = net.slopes(word, affix, start[i], size[i], y[part], heavy[part])
@@ -201,16 +203,14 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 3) -> Network | None:
                 v += 0.01 * (slope * slope - v)
                 net.p[k] -= rate * (m / (1 - 0.9 ** steps)) / (np.sqrt(v / (1 - 0.99 ** steps)) + 1e-7)
 
-    every = g.permutation(len(start))
-    for part in np.array_split(every, 2):
-        learn(part, 0.02)
+    learn(np.arange(len(start)), 0.02, least_steps=40)
     for k in range(12):
         score = scores(net, word, affix, start, size)
         order = np.lexsort((-score, row))
         worst = order[np.flatnonzero(np.diff(row[order], prepend=-1))]
         second = order[np.flatnonzero(np.diff(row[order], prepend=-1))[:-1] + 1]
         harmless = second[(labels[row[second]] == 0) & (score[second] > 0.2)]
-        learn(np.concatenate([worst, harmless]), 0.01 if k < 8 else 0.004, 256)
+        learn(np.concatenate([worst, harmless]), 0.01 if k < 8 else 0.004, 256, least_steps=8)
     return net
 
 
