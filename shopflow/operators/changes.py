@@ -43,7 +43,7 @@ _SUPPLIER_FIELDS = ["supplier_name", "contact_email", "phone"]
 
 def _is_blank_name():
     name = F.col("supplier_changes.supplier_name")
-    return name.isNotNull() & (F.trim(name) == "")
+    return name.isNotNull() & ~name.rlike(r"\S")
 
 
 def update_suppliers(t: Tables, requests: DataFrame | None = None) -> Change:
@@ -181,11 +181,13 @@ def deactivate_customers(t: Tables, requests: DataFrame | None = None) -> Change
         .otherwise(F.lit(None).cast("date")).alias("deactivated_on"))
     newly = judged.filter(F.col("outcome") == "deactivated").select("customer_id", "_asked_on")
     new_customers = (t.customers.join(newly, "customer_id", "left")
-                     .withColumn("is_active", F.when(F.col("_asked_on").isNotNull(), F.lit(False))
-                                 .otherwise(F.col("is_active")))
-                     .withColumn("deactivated_on", F.when(F.col("_asked_on").isNotNull(),
-                                                          F.coalesce("deactivated_on", "_asked_on"))
-                                 .otherwise(F.col("deactivated_on")))
+                     .withColumns({
+                         # a row that was still active ends on the reported date, whatever date it held
+                         "deactivated_on": F.when(F.col("is_active") == F.lit(False),
+                                                  F.coalesce("deactivated_on", "_asked_on"))
+                         .otherwise(F.coalesce("_asked_on", "deactivated_on")),
+                         "is_active": F.when(F.col("_asked_on").isNotNull(), F.lit(False))
+                         .otherwise(F.col("is_active"))})
                      .select(*SCHEMAS["customers"].fieldNames()))
     return Change(outcomes, {"customers": new_customers})
 

@@ -88,9 +88,9 @@ def count_below(df: DataFrame, value: str, partitions: int | None = None) -> Dat
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    # Checkpointed once: the range-partition sample and the offsets both read it.
-    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_k")).checkpoint()
-    ranged = counts.repartitionByRange(partitions, value).withColumn("_p", F.spark_partition_id())
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_k"))
+    # Stored with their partition number: a second range partitioning could cut elsewhere.
+    ranged = counts.repartitionByRange(partitions, value).withColumn("_p", F.spark_partition_id()).checkpoint()
     w_in = Window.partitionBy("_p").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_b", F.coalesce(F.sum("_k").over(w_in), F.lit(0)))
     per_part = ranged.groupBy("_p").agg(F.sum("_k").alias("_pk"))

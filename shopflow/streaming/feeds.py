@@ -163,27 +163,23 @@ def read_order_status(t: Tables, log: str) -> DataFrame:
 HOURLY_SCHEMA = "window_start timestamp, n_orders bigint, gross_value decimal(28,2)"
 
 
-def hourly_revenue_stream(t: Tables, landing: str, sink: str, checkpoint: str, lateness: str = "30 days",
+def hourly_revenue_stream(t: Tables, landing: str, sink: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-hour order count and gross value as order headers arrive.
 
-    Each order_id passes once through a keyed dedupe whose state is kept
-    `lateness` past the order time, the longest an order row may arrive
-    late; each micro-batch adds the partial sums of its new orders.
+    Each order_id passes once through a keyed dedupe, whose state lies in
+    RocksDB; however late an order arrives and in whatever order the files
+    are read, it counts. Each micro-batch adds the partial sums of its new
+    orders, from their own lines alone.
     """
     _use_rocksdb(t.spark)
     firsts = (read_feed(t.spark, landing, "customer_orders", max_files_per_trigger)
-              .withWatermark("order_ts", lateness)
-              .dropDuplicates(["order_id", "order_ts"]))
-
-    # Gross value per order from the fixed order_items table, computed once
-    # per run; each batch joins its new orders to it.
-    checkpoint_root(t.spark)
-    values = (t.order_items.distinct().groupBy("order_id")
-              .agg(F.sum(line_amount()).alias("_v"))).checkpoint()
+              .dropDuplicates(["order_id"]))
 
     def build(batch: DataFrame, _batch_id: int) -> DataFrame:
         orders = batch.select("order_id", "order_ts")
+        values = (t.order_items.join(orders, "order_id", "left_semi").distinct()
+                  .groupBy("order_id").agg(F.sum(line_amount()).alias("_v")))
         return (orders.join(values, "order_id", "left")
                 .groupBy(hour_start("order_ts").alias("window_start"))
                 .agg(F.count("*").alias("n_orders"),
