@@ -244,7 +244,9 @@ def test_normalize_feed_reports_conflicting_keys(spark):
          (5, 12, None, "x"), (6, 12, None, None)],
         "line bigint, product_id bigint, product_name string, tag string")
     tables, conflicts = normalize_feed(feed, [Entity("products", ("product_id",), ("product_name", "tag"))])
-    assert tables["products"].count() == 5
+    kept = {r["product_id"]: (r["product_name"], r["tag"]) for r in tables["products"].collect()}
+    assert kept == {10: ("Widget", "a"), 11: ("gadget", None), 12: (None, "x")}
+    assert tables["products"].count() == 3
     got = {(r["key_value"], r["n_variants"], tuple(r["columns"])) for r in conflicts.collect()}
     assert got == {("11", 2, ("product_name",)), ("12", 2, ("tag",))}
 
