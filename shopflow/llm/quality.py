@@ -122,6 +122,14 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(a), float(b)
 
 
+def _parts(texts: list[str], at_once: int = 200) -> Iterator[tuple[int, tb.Block, tb.Words, np.ndarray]]:
+    """The training texts in small blocks, so that their features take little memory."""
+    for first in range(0, len(texts), at_once):
+        block = tb.block_of(texts[first: first + at_once])
+        words = tb.words(block)
+        yield first, block, words, tb.span_hashes(tb.LOWER[block.data], words.start, words.end)
+
+
 def fit(texts: list[str], labels: np.ndarray, steps: int = 60, calibrate: float = 0.25,
         decay: float = 1e-4) -> QualityModel | None:
     """Logistic regression by full-batch Adam; the last quarter of the rows calibrates it."""
@@ -129,15 +137,14 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 60, calibrate: float
     held = np.arange(len(texts)) >= len(texts) * (1 - calibrate)
     if any(len(set(labels[part])) < 2 for part in (held, ~held)):
         return None
-    block = tb.block_of(texts)
-    words = tb.words(block)
-    hashes = tb.span_hashes(tb.LOWER[block.data], words.start, words.end)
     rows, buckets, shares = [], [], []
-    for bucket, row in zip(*features(block, words, hashes)):
-        cell, n = np.unique(row.astype(np.int64) * BUCKETS + bucket, return_counts=True)
-        rows.append(cell // BUCKETS), buckets.append(cell % BUCKETS)
-        shares.append(n / (PRIOR_GRAMS + np.bincount(row, minlength=block.rows)[cell // BUCKETS]))
-    row, bucket, share = map(np.concatenate, (rows, buckets, shares))
+    for first, *part in _parts(texts):
+        for bucket, row in zip(*features(*part)):
+            cell, n = np.unique(row.astype(np.int64) * BUCKETS + bucket, return_counts=True)
+            of = cell // BUCKETS
+            rows.append((first + of).astype(np.int32)), buckets.append((cell % BUCKETS).astype(np.int32))
+            shares.append((n / (PRIOR_GRAMS + np.bincount(row, minlength=part[0].rows)[of])).astype(np.float32))
+    row, bucket, share = (np.concatenate([x.pop(0) for _ in range(len(x))]) for x in (rows, buckets, shares))
     train = ~held[row]
     row, bucket, share = row[train], bucket[train], share[train]
     size = np.bincount(row, weights=share ** 2, minlength=len(texts)).mean() ** 0.5
@@ -153,7 +160,8 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 60, calibrate: float
         step = 0.1 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
         w, bias = w - step[:-1], bias - step[-1]
     model = QualityModel(w / max(size, 1e-9), 1.0, 0.0)
-    model.slope, model.shift = _fit_line(model.raw(block, words, hashes)[held], labels[held])
+    raw = np.concatenate([model.raw(*part) for _, *part in _parts(texts)])
+    model.slope, model.shift = _fit_line(raw[held], labels[held])
     return model
 
 
