@@ -60,8 +60,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Group of near-duplicates that each document belongs to."""
-    return near_duplicates.near_duplicates(read(spark, folder, "documents")).select(
+    """Group of near-duplicates, by shingles of four words, that each document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), shingle_words=4).select(
         "doc_id", "n_shingles", "component_id", "kept")
 
 

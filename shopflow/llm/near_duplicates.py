@@ -1,7 +1,7 @@
 """Near-duplicate documents by HyperMinHash sketches.
 
 Two texts are linked where at least `PERCENT` percent of their distinct
-shingles of four words, without case, are shared. Linked documents form groups,
+shingles of a few words, without case, are shared. Linked documents form groups,
 of which one stays.
 
 A sketch deals a text's shingle hashes out to `REGISTERS` buckets and stores of
@@ -26,6 +26,7 @@ below one in ten thousand.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from shopflow.llm import textbytes as tb
 from shopflow.llm.tables import numbered, stored, without_rows
 from shopflow.operators.customers import connected_components
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 PERCENT = 80
 REGISTERS = 128
 BAND = 4
@@ -50,7 +51,7 @@ GROUP_TEXTS = 500
 HASH_BITS = 64 - tb.ROW_BITS
 
 
-def shingles(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingles(block: tb.Block, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row and hash of each text's distinct shingles, ascending, and a hash of each text's words."""
     words = tb.words(block)
     hashes, row = tb.span_hashes(tb.LOWER[block.data], words.start, words.end), words.row
@@ -60,9 +61,9 @@ def shingles(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first = np.cumsum(n) - n
         place = np.arange(len(row)) - first[row]
         text[n > 0] = tb.mix(np.add.reduceat(hashes * tb.keys(int(n.max()))[place], first[n > 0]) + n[n > 0].astype(np.uint64))
-    runs = tb.runs_of(hashes, SHINGLE_WORDS)
+    runs = tb.runs_of(hashes, size)
     whole = row[len(row) - len(runs):] == row[: len(runs)]
-    short = np.flatnonzero((n > 0) & (n < SHINGLE_WORDS))
+    short = np.flatnonzero((n > 0) & (n < size))
     at, value = np.concatenate([row[: len(runs)][whole], short]), np.concatenate([runs[whole], text[short]])
     both = np.sort(at.astype(np.uint64) << np.uint64(HASH_BITS) | value >> np.uint64(tb.ROW_BITS))
     both = both[np.concatenate([[True], both[1:] != both[:-1]])[: len(both)]]
@@ -105,10 +106,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in tb.blocks(batch):
-            row, hashes, text = shingles(block)
+            row, hashes, text = shingles(block, size)
             registers = sketches(row, hashes, block.rows)
             own = batch.select(["row_no", "doc_id"]).slice(block.first, block.rows)
             yield pa.RecordBatch.from_arrays(
@@ -172,13 +173,13 @@ def _with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield from rows.filter(pa.array(wanted)).combine_chunks().to_batches()
 
 
-def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Compare candidates of different groups in full until their groups are linked."""
     for rows in _by_band(batches):
         sets: list[np.ndarray] = []
         for batch in rows.to_batches():
             for block in tb.blocks(batch):
-                row, hashes, _ = shingles(block)
+                row, hashes, _ = shingles(block, size)
                 sets += np.split(hashes, np.searchsorted(row, np.arange(1, block.rows)))
         node, group, links = rows["node"].to_numpy(), rows["group"].to_numpy().copy(), []
         for i, others in _candidates(rows, group):
@@ -198,13 +199,13 @@ def similar(one: np.ndarray, other: np.ndarray) -> bool:
     return 100 * shared >= PERCENT * (len(one) + len(other) - shared)
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Compare each text with the leading one that comes before it."""
     leader = np.zeros(0, np.uint64)
     for batch in batches:
         leads, found = batch.column("leads").to_pylist(), np.zeros(batch.num_rows, bool)
         for block in tb.blocks(batch):
-            row, hashes, _ = shingles(block)
+            row, hashes, _ = shingles(block, size)
             cut = np.searchsorted(row, np.arange(block.rows + 1))
             for i in range(block.rows):
                 own = hashes[cut[i]: cut[i + 1]]
@@ -215,7 +216,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(found))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """The pairs (a, b) whose texts (node, text) are similar enough.
 
     A text with very many partners is copied once for each GROUP_TEXTS of them.
@@ -227,7 +228,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                  F.col("a").alias("node"), "a", F.col("a").alias("b"), "part", F.lit(True).alias("leads"))))
     return stored(roles.join(texts, "node").repartition("a", "part")
                   .sortWithinPartitions("a", "part", F.desc("leads"))
-                  .select("a", "b", "leads", "text").mapInArrow(_confirm, "a long, b long"), "links")
+                  .select("a", "b", "leads", "text").mapInArrow(partial(_confirm, size=size), "a long, b long"), "links")
 
 
 def _bands() -> Column:
@@ -242,7 +243,7 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(held.select("node"), held, "node", "key").withColumnRenamed("label", "group")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The group of every document.
 
     Returns row_no, doc_id, n_shingles, component_id (the group's smallest
@@ -250,7 +251,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = numbered(docs.select("doc_id", "text"))
     sketched = stored(rows.mapInArrow(
-        _sketch, f"row_no long, doc_id {dict(docs.dtypes)['doc_id']}, words long, n_shingles long, registers binary"), "sketches")
+        partial(_sketch, size=shingle_words), f"row_no long, doc_id {dict(docs.dtypes)['doc_id']}, words long, n_shingles long, registers binary"), "sketches")
     filled = sketched.filter("n_shingles > 0")
     classes = stored(filled.groupBy("words").agg(
         F.min("row_no").alias("node"), F.first("registers").alias("registers"),
@@ -264,7 +265,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = shared.filter("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     likely = (stars.join(sketch.toDF("a", "left"), "a").join(sketch.toDF("b", "right"), "b")
               .mapInArrow(_likely, "a long, b long"))
-    links = confirmed(likely, texts)
+    links = confirmed(likely, texts, shingle_words)
     placed = shared.join(_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
     split = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo != hi")
     apart = placed.join(split.select("band"), "band").join(sketch, "node").select(
@@ -276,7 +277,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     across = stored(apart.filter(F.col("n") <= CROWD).unionByName(crowds).drop("n")
                     .repartition("band").sortWithinPartitions("band").mapInArrow(_with_candidates, row), "candidates")
     more = stored(across.join(texts, "node").repartition("band").sortWithinPartitions("band")
-                  .mapInArrow(_link_groups, "a long, b long"), "links-across")
+                  .mapInArrow(partial(_link_groups, size=shingle_words), "a long, b long"), "links-across")
     groups = _groups(links.unionByName(more))
     members = classes.join(groups, "node", "left").select("words", F.coalesce("group", "node").alias("group"), "best")
     chosen = members.groupBy("group").agg(F.min("best").alias("best"))

@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from shopflow.llm import content_sort, near_duplicates
 from tests.llm.conftest import ODD
 
@@ -15,14 +17,14 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lower)
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, size: int = 5) -> set[tuple]:
     w = words(text)
-    return {tuple(w[i: i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
+    return {tuple(w[i: i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
 
 
-def groups(rows: list[tuple]) -> list[tuple]:
+def groups(rows: list[tuple], size: int = 5) -> list[tuple]:
     """(doc_id, set size, smallest id linked) by comparing all pairs."""
-    sets = [shingles(t) for _, t in rows]
+    sets = [shingles(t, size) for _, t in rows]
     group = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
@@ -52,12 +54,12 @@ def key(rows):
     return sorted(rows, key=lambda r: tuple((x is None, x or 0) for x in r))
 
 
-def test_near_duplicates_equal_all_pairs(documents):
-    for seed in (1, 2):
-        rows = edited(seed)
-        found = near_duplicates.near_duplicates(documents(rows)).collect()
-        assert key((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == key(groups(rows))
-        assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
+@pytest.mark.parametrize("seed,size", [(1, 4), (2, 4), (1, 5)])
+def test_near_duplicates_equal_all_pairs(documents, seed, size):
+    rows = edited(seed)
+    found = near_duplicates.near_duplicates(documents(rows), shingle_words=size).collect()
+    assert key((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == key(groups(rows, size))
+    assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
 def test_crowded_bands_are_split(documents, monkeypatch):
