@@ -69,12 +69,12 @@ def order_history(t: Tables) -> DataFrame:
     header join sees one row per order.
     """
     lines = distinct_lines(t)
-    products = t.products.select("product_id", "supplier_id", "category_id")
     suppliers = t.suppliers.select("supplier_id", "supplier_name")
     cats = lookup(t.product_category.select("category_id", "category_name"))
+    products = (t.products.select("product_id", "supplier_id", "category_id")
+                .join(suppliers, "supplier_id", "left").join(cats, "category_id", "left")
+                .select("product_id", "supplier_name", "category_name"))
     per_order = (lines.join(products, "product_id", "left")
-                 .join(suppliers, "supplier_id", "left")
-                 .join(cats, "category_id", "left")
                  .groupBy("order_id")
                  .agg(F.count("*").alias("n_lines"),
                       F.sum(line_amount()).alias("order_total"),
@@ -158,7 +158,7 @@ def review_eligibility(t: Tables, pairs: DataFrame | None = None) -> DataFrame:
     Delivered order holding a line of that product."""
     if pairs is None:
         pairs = t.reviews.select("customer_id", "product_id").distinct()
-    bought = delivered_pairs(t).withColumn("_hit", F.lit(True))
+    bought = delivered_pairs(t, pairs).withColumn("_hit", F.lit(True))
     return (pairs.join(bought, ["customer_id", "product_id"], "left")
             .select("customer_id", "product_id",
                     F.coalesce("_hit", F.lit(False)).alias("is_eligible")))

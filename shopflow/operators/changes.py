@@ -94,11 +94,12 @@ def delete_delivered_orders(t: Tables, order_ids: DataFrame | None = None) -> Ch
         order_ids = requests_of(t, "delete_order").select("order_id")
     req = order_ids.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
     status = distinct_orders(t).select("order_id", "status_id")
-    line_counts = t.order_items.groupBy("order_id").agg(F.count("*").alias("_n"))
     judged = (req.join(status, "order_id", "left")
               .withColumn("outcome", F.when(F.col("status_id").isNull(), "not_found")
                           .when(F.col("status_id") != DELIVERED, "not_delivered").otherwise("deleted")))
     deleted = judged.filter(F.col("outcome") == "deleted").select("order_id")
+    line_counts = (t.order_items.join(deleted, "order_id", "left_semi")
+                   .groupBy("order_id").agg(F.count("*").alias("_n")))
     outcomes = (judged.join(line_counts, "order_id", "left")
                 .select("order_id", "outcome",
                         F.when(F.col("outcome") == "deleted", F.coalesce("_n", F.lit(0)))

@@ -41,14 +41,22 @@ def distinct_orders(t: Tables) -> DataFrame:
     return t.customer_orders.dropDuplicates(["order_id"])
 
 
+def orders_where(t: Tables, condition: Column) -> DataFrame:
+    """One row per order_id among the orders that meet `condition`."""
+    return t.customer_orders.filter(condition).dropDuplicates(["order_id"])
+
+
 def open_orders(t: Tables) -> DataFrame:
-    """Orders whose status is not Cancelled."""
-    return distinct_orders(t).filter(F.col("status_id") != CANCELLED)
+    """Orders whose status is not Cancelled.
+
+    Copies of an order are identical, so the filter comes first and reaches the scan.
+    """
+    return orders_where(t, F.col("status_id") != CANCELLED)
 
 
 def delivered_orders(t: Tables) -> DataFrame:
     """Orders whose stored status is Delivered."""
-    return distinct_orders(t).filter(F.col("status_id") == DELIVERED)
+    return orders_where(t, F.col("status_id") == DELIVERED)
 
 
 def distinct_lines(t: Tables) -> DataFrame:
@@ -96,17 +104,22 @@ def consolidate(sources: list[DataFrame], keys: list[str], order: list[Column])
     """Merge fragmented extracts of one entity into one row per key.
 
     The extracts are stacked by column name (a column missing from one
-    extract is null there) and each key keeps its greatest row by `order`.
+    extract is null there) and each key keeps its greatest row by `order`; of
+    equal ones, that of the extract named first.
     """
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
-    return latest_by_key(merged, keys, order, [c for c in merged.columns if c not in keys])
+    placed = [df.withColumn("_place", F.lit(-i)) for i, df in enumerate(sources)]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), placed)
+    return latest_by_key(merged, keys, [*order, F.col("_place")], [c for c in merged.columns if c not in (*keys, "_place")])
 
 
 def latest_customers(t: Tables, cols: list[str] | None = None) -> DataFrame:
-    """One row per customer_id: the attributes of its latest extract row."""
-    cols = list(cols or CUSTOMER_ATTRS)
-    return latest_by_key(t.customers, ["customer_id"],
-                         [F.col("updated_at"), source_preference()], cols)
+    """One row per customer_id: the attributes of its latest extract row.
+
+    Whichever columns are asked for, ties are broken by the full row, so all
+    jobs see the same row of a customer.
+    """
+    return latest_by_key(t.customers, ["customer_id"], [F.col("updated_at"), source_preference()],
+                         CUSTOMER_ATTRS).select("customer_id", *(cols or CUSTOMER_ATTRS))
 
 
 def product_categories(t: Tables, cols: tuple[str, ...] = ()) -> DataFrame:
@@ -126,8 +139,15 @@ def zero_money() -> Column:
     return F.lit(0).cast("decimal(18,2)")
 
 
-def delivered_pairs(t: Tables) -> DataFrame:
-    """Distinct (customer_id, product_id) bought on a Delivered order."""
-    orders = delivered_orders(t).select("order_id", "customer_id")
+def delivered_pairs(t: Tables, among: DataFrame) -> DataFrame:
+    """Those distinct (customer_id, product_id) pairs of `among` that were bought on a Delivered order.
+
+    The pairs limit the orders to their customers before any line is read and
+    the lines to their products before pairs are made distinct.
+    """
+    pairs = among.select("customer_id", "product_id")
+    orders = (t.customer_orders.filter(F.col("status_id") == DELIVERED).select("order_id", "customer_id")
+              .join(pairs.select("customer_id"), "customer_id", "left_semi"))
     lines = t.order_items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id")
-    return lines.join(orders, "order_id").select("customer_id", "product_id").distinct()
+    return (lines.join(orders, "order_id").select("customer_id", "product_id")
+            .join(pairs, ["customer_id", "product_id"], "left_semi").distinct())

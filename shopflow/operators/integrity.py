@@ -7,6 +7,8 @@ with the names of every rule they break, and the rest goes on.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +46,18 @@ def key_text(cols: list[str]) -> Column:
 def duplicate_keys(t: Tables, keys: dict[str, list[str]] | None = None) -> DataFrame:
     """Key values held by more than one row, with row and variant counts.
 
-    Two aggregations per table: exact rows are counted first (collapsing
-    repeats map-side), then per key value.
+    Keys are counted first, on their columns alone; whole rows are read only
+    of the keys that repeat, to count their variants.
     """
     keys = keys or PRIMARY_KEYS
     parts = []
     for name, cols in keys.items():
         df = t[name]
-        rows = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+        repeated = (df.groupBy(*cols).agg(F.count("*").alias("_k")).filter(F.col("_k") > 1)
+                    .select(*[F.col(c).alias(f"_{c}") for c in cols]))
+        same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols]
+        rows = (df.join(repeated, reduce(and_, same_key), "left_semi")
+                .groupBy(*df.columns).agg(F.count("*").alias("_n")))
         per_key = (rows.groupBy(*cols)
                    .agg(F.sum("_n").alias("n_rows"), F.count("*").alias("n_variants"))
                    .filter(F.col("n_rows") > 1))

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import utc_date, utc_day_start
-from shopflow.operators.common import money, open_orders, product_categories, zero_money
+from shopflow.operators.common import money, open_orders, orders_where, product_categories, zero_money
 from shopflow.operators.ranking import count_below, top_k_per_group
 from shopflow.operators.reviews import admitted_reviews
+from shopflow.schema import CANCELLED
 from shopflow.session import checkpoint_root
 from shopflow.operators.sales import orders_with_value
 from shopflow.sources.tables import Tables
@@ -33,7 +34,9 @@ def daily_category_units(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     """Units sold per (category_name, day) for every category and every day
     from `start` to `end`, 0 on days without sales."""
     lines = t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
-    orders = open_orders(t).select("order_id", utc_date("order_ts").alias("day"))
+    orders = orders_where(t, (F.col("status_id") != CANCELLED) & (F.col("order_ts") >= utc_day_start(start))
+                          & (F.col("order_ts") < utc_day_start(end + dt.timedelta(days=1)))
+                          ).select("order_id", utc_date("order_ts").alias("day"))
     sold = (lines.join(orders, "order_id").distinct()
             .groupBy("day", "product_id").agg(F.sum("quantity").alias("units"))
             .join(product_categories(t), "product_id")
@@ -45,24 +48,26 @@ def daily_category_units(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def demand_forecast(t: Tables, train_end: str = "2025-12-17", horizon: int = 14,
-                    window_days: int = 56) -> DataFrame:
+                    half_life_days: float = 21.0) -> DataFrame:
     """Daily units per category for the `horizon` days after `train_end`.
 
-    A least-squares line per category over the last `window_days` training
-    days, extrapolated and floored at 0. The fit is five sums per category.
+    A least-squares line per category over all days from the first order on,
+    a day's weight halving with every `half_life_days` of age, extrapolated
+    and floored at 0. The fit is five sums per category.
     """
     end = dt.date.fromisoformat(train_end)
-    start = end - dt.timedelta(days=window_days - 1)
-    hist = daily_category_units(t, start, end).withColumn("x", F.datediff("day", F.lit(start)).cast("double"))
+    first = t.customer_orders.agg(F.min(utc_date("order_ts"))).first()[0]
+    start = min(first or end, end)
+    x, w = F.datediff("day", F.lit(end)).cast("double"), F.col("w")
+    hist = daily_category_units(t, start, end).withColumn("x", x).withColumn("w", F.pow(F.lit(2.0), x / half_life_days))
     fit = (hist.groupBy("category_name")
-           .agg(F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("units").alias("sy"),
-                F.sum(F.col("x") * F.col("units")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx")))
+           .agg(F.sum(w).alias("n"), F.sum(w * F.col("x")).alias("sx"), F.sum(w * F.col("units")).alias("sy"),
+                F.sum(w * F.col("x") * F.col("units")).alias("sxy"), F.sum(w * F.col("x") * F.col("x")).alias("sxx")))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn("icpt", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
     days = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))
     future = fit.select("category_name", "slope", "icpt", F.explode(days).alias("day"))
-    x = F.datediff("day", F.lit(start)).cast("double")
     return future.select("category_name", "day",
                          F.greatest(F.lit(0.0), F.col("icpt") + F.col("slope") * x).alias("forecast_units"))
 
@@ -106,9 +111,11 @@ def churn_prediction(t: Tables, cutoff: str = "2025-10-01", horizon_days: int =
     """
     cut = dt.date.fromisoformat(cutoff)
     train_cut = cut - dt.timedelta(days=horizon_days)
+    checkpoint_root(t.spark)
     active = churn_labels(t, train_cut, cut)
     train = (churn_features(t, train_cut).join(active, "customer_id", "left")
-             .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)).drop("_active"))
+             .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)).drop("_active")
+             .checkpoint())  # the fit reads it many times
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=_CHURN_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -131,7 +138,8 @@ def rating_prediction(t: Tables, split: str = "2025-07-01", product_shrink: floa
     stays close to the mean.
     """
     cut = utc_day_start(split)
-    labelled = admitted_reviews(t).select("review_id", "customer_id", "product_id", "rating", "submitted_at")
+    checkpoint_root(t.spark)
+    labelled = admitted_reviews(t).select("review_id", "customer_id", "product_id", "rating", "submitted_at").checkpoint()
     train = labelled.filter(F.col("submitted_at") < cut)
     test = labelled.filter(F.col("submitted_at") >= cut)
     # Fitting the global mean is one aggregate; its single value seeds the biases.
@@ -153,6 +161,7 @@ def rating_prediction(t: Tables, split: str = "2025-07-01", product_shrink: floa
 def customer_segments(t: Tables, k: int = 5, as_of: str = "2026-01-01", seed: int = 7) -> DataFrame:
     """Behavioural segments: k-means over standardized log recency,
     frequency and spend of each customer's open orders."""
+    checkpoint_root(t.spark)
     orders = orders_with_value(t, open_orders(t))
     per = (orders.groupBy("customer_id")
            .agg(F.max("order_ts").alias("_last"), F.count("*").alias("frequency"),
@@ -160,7 +169,7 @@ def customer_segments(t: Tables, k: int = 5, as_of: str = "2026-01-01", seed: in
            .withColumn("recency_days", F.datediff(F.lit(dt.date.fromisoformat(as_of)), utc_date("_last")).cast("int"))
            .withColumn("monetary", F.coalesce("monetary", zero_money()))
            .withColumn("_r", F.log1p("recency_days")).withColumn("_f", F.log1p("frequency"))
-           .withColumn("_m", F.log1p(F.col("monetary").cast("double"))))
+           .withColumn("_m", F.log1p(F.col("monetary").cast("double"))).checkpoint())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -301,9 +310,13 @@ def choose_half_life(t: Tables, bought: DataFrame, grid=HALF_LIFE_GRID, k: int =
 
 
 def product_recommendations(t: Tables, k: int = 10, half_life_days: float | None = None,
-                            tune: bool = True) -> DataFrame:
+                            tune: bool = False) -> DataFrame:
     """Ten products per customer with training purchases, learned from all
-    customers' purchases with each customer's last order held out."""
+    customers' purchases with each customer's last order held out.
+
+    `tune` picks the half-life of popularity on held-out orders, at the price
+    of two more runs.
+    """
     # Written once to the checkpoint folder: validation and the final fit
     # both read the purchases instead of re-joining lines and orders.
     checkpoint_root(t.spark)

@@ -15,34 +15,31 @@ def empty_reviews(t: Tables) -> DataFrame:
     return t.spark.createDataFrame([], SCHEMAS["reviews"])
 
 
-def judge_reviews(t: Tables, submissions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def judge_alone(t: Tables, submissions: DataFrame) -> DataFrame:
     """Distinct submissions with `outcome`, the first that applies of
-    duplicate_id (the id is stored already or shared by differing
-    submissions), invalid_rating, not_eligible and accepted.
+    invalid_rating, not_eligible and accepted, whatever else holds their id."""
+    subs = submissions.distinct()
+    eligible = delivered_pairs(t, submissions).withColumn("_eligible", F.lit(True))
+    rating_ok = F.col("rating").isNotNull() & F.col("rating").between(1, 5)
+    outcome = (F.when(~rating_ok, "invalid_rating").when(F.col("_eligible").isNull(), "not_eligible")
+               .otherwise("accepted"))
+    return (subs.join(eligible, ["customer_id", "product_id"], "left")
+            .withColumn("outcome", outcome).drop("_eligible"))
+
+
+def judge_reviews(t: Tables, submissions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Distinct submissions with `outcome`: duplicate_id where the id is stored
+    already or shared by differing submissions, else what `judge_alone` says.
 
     Returns one row per distinct submission row; every row of an id has the
     same outcome.
     """
-    subs = submissions.distinct()
-    shared = (subs.groupBy("review_id").agg(F.count("*").alias("_variants"))
-              .filter(F.col("_variants") > 1).select("review_id", F.lit(True).alias("_shared")))
+    taken = (submissions.distinct().groupBy("review_id").agg(F.count("*").alias("_variants"))
+             .filter(F.col("_variants") > 1).select("review_id"))
     if stored is not None:
-        known = stored.select("review_id").distinct().withColumn("_stored", F.lit(True))
-    else:
-        known = None
-    eligible = delivered_pairs(t).withColumn("_eligible", F.lit(True))
-    out = subs.join(shared, "review_id", "left")
-    if known is not None:
-        out = out.join(known, "review_id", "left")
-    else:
-        out = out.withColumn("_stored", F.lit(None).cast("boolean"))
-    out = out.join(eligible, ["customer_id", "product_id"], "left")
-    rating_ok = F.col("rating").isNotNull() & F.col("rating").between(1, 5)
-    outcome = (F.when(F.coalesce("_shared", F.lit(False)) | F.coalesce("_stored", F.lit(False)), "duplicate_id")
-               .when(~rating_ok, "invalid_rating")
-               .when(F.col("_eligible").isNull(), "not_eligible")
-               .otherwise("accepted"))
-    return out.withColumn("outcome", outcome).drop("_shared", "_stored", "_eligible")
+        taken = taken.union(stored.select("review_id")).distinct()
+    return (judge_alone(t, submissions).join(taken.withColumn("_taken", F.lit(True)), "review_id", "left")
+            .withColumn("outcome", F.when(F.col("_taken"), "duplicate_id").otherwise(F.col("outcome"))).drop("_taken"))
 
 
 def admit_reviews(t: Tables, submissions: DataFrame | None = None,
@@ -71,7 +68,7 @@ def product_rating_summary(t: Tables) -> DataFrame:
 
 def unverified_review_share(t: Tables) -> DataFrame:
     subs = t.reviews.select("review_id", "customer_id", "product_id").distinct()
-    bought = delivered_pairs(t).withColumn("_v", F.lit(True))
+    bought = delivered_pairs(t, subs).withColumn("_v", F.lit(True))
     return (subs.join(bought, ["customer_id", "product_id"], "left")
             .groupBy("product_id")
             .agg(F.count("*").alias("n_submissions"), F.count(F.when(F.col("_v").isNull(), 1)).alias("n_unverified"))

@@ -17,6 +17,7 @@ from shopflow.operators.common import (
     distinct_lines,
     distinct_orders,
     latest_by_key,
+    orders_where,
     latest_customers,
     lookup,
     money,
@@ -399,10 +400,8 @@ def stock_position(t: Tables) -> DataFrame:
 
 
 def low_stock_products(t: Tables, start: str = "2025-12-02", end: str = "2026-01-01") -> DataFrame:
-    orders = (distinct_orders(t)
-              .filter((F.col("order_ts") >= utc_day_start(start)) & (F.col("order_ts") < utc_day_start(end))
-                      & (F.col("status_id") != CANCELLED))
-              .select("order_id"))
+    orders = orders_where(t, (F.col("order_ts") >= utc_day_start(start)) & (F.col("order_ts") < utc_day_start(end))
+                          & (F.col("status_id") != CANCELLED)).select("order_id")
     lines = (t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
              .join(orders, "order_id").distinct())
     sold = lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units_30d"))

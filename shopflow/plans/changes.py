@@ -1,9 +1,10 @@
 """Jobs that apply the business rules and publish the changed tables.
 
-Each job writes the new versions of the tables it changes, its side tables
-and its outcomes into a new folder (`out`, or a fresh folder below the
-session's checkpoint root) and returns the outcomes as read back from there.
-Writing to a new folder never disturbs readers of the current tables.
+Each job writes its outcomes, its side tables and the tables it changes into a
+new folder (`out`, or a fresh folder below the session's checkpoint root) and
+returns the outcomes as read back from there. Writing to a new folder never
+disturbs readers of the current tables, and the next job takes that folder as
+its tables folder.
 """
 
 from __future__ import annotations
@@ -14,24 +15,22 @@ from shopflow.operators import changes as ops
 from shopflow.plans.sqlparts import LATEST_CUSTOMERS
 from shopflow.session import new_work_path
 from shopflow.sources import load_tables
+from shopflow.sources.tables import Tables, write_version
 
 
-def publish(spark: SparkSession, change: ops.Change, out: str, extras: bool = True) -> DataFrame:
-    """Write a change's tables and outcomes below `out`; return the outcomes."""
-    out = out.rstrip("/")
-    for name, df in change.tables.items():
-        df.write.mode("errorifexists").parquet(f"{out}/tables/{name}")
-    if extras:
-        for name, df in change.extra.items():
-            df.write.mode("errorifexists").parquet(f"{out}/{name}")
-    change.outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
-    return spark.read.parquet(f"{out}/outcomes")
+def publish(t: Tables, change: ops.Change, out: str | None, label: str) -> DataFrame:
+    """Write the outcomes and the new version of the tables; return the outcomes."""
+    out = (out or new_work_path(t.spark, label)).rstrip("/")
+    for name, df in {**change.extra, "outcomes": change.outcomes}.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+    write_version(t, change.tables, out)
+    return t.spark.read.parquet(f"{out}/outcomes")
 
 
 def update_suppliers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Apply the supplier update log safely; one outcome per supplier."""
-    change = ops.update_suppliers(load_tables(spark, path))
-    return publish(spark, change, out or new_work_path(spark, "update_suppliers"))
+    t = load_tables(spark, path)
+    return publish(t, ops.update_suppliers(t), out, "update_suppliers")
 
 
 def _last_set(field: str) -> str:
@@ -69,8 +68,8 @@ LEFT JOIN last_phone p ON p.supplier_id = i.supplier_id
 
 def delete_delivered_orders(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Delete requested delivered orders with their lines; outcome per order."""
-    change = ops.delete_delivered_orders(load_tables(spark, path))
-    return publish(spark, change, out or new_work_path(spark, "delete_delivered_orders"))
+    t = load_tables(spark, path)
+    return publish(t, ops.delete_delivered_orders(t), out, "delete_delivered_orders")
 
 
 _DELETES = """
@@ -93,8 +92,8 @@ SELECT * FROM del_out
 def cancel_and_restock(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Cancel orders named by cancellation events and restock their units once;
     returns the stock movement per product."""
-    change = ops.cancel_and_restock(load_tables(spark, path))
-    return publish(spark, change, out or new_work_path(spark, "cancel_and_restock"))
+    t = load_tables(spark, path)
+    return publish(t, ops.cancel_and_restock(t), out, "cancel_and_restock")
 
 
 CANCEL_AND_RESTOCK_SQL = """
@@ -114,8 +113,8 @@ FROM rs LEFT JOIN stock USING (product_id) WHERE rs.restocked_units > 0
 
 def deactivate_customers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Deactivate requested accounts, keeping rows, first date and orders."""
-    change = ops.deactivate_customers(load_tables(spark, path))
-    return publish(spark, change, out or new_work_path(spark, "deactivate_customers"))
+    t = load_tables(spark, path)
+    return publish(t, ops.deactivate_customers(t), out, "deactivate_customers")
 
 
 _DEACTIVATIONS = f"""
@@ -140,8 +139,8 @@ SELECT * FROM deact_out
 
 def process_admin_requests(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Route and apply every back-office request; outcome per request."""
-    change = ops.process_admin_requests(load_tables(spark, path))
-    return publish(spark, change, out or new_work_path(spark, "process_admin_requests"))
+    t = load_tables(spark, path)
+    return publish(t, ops.process_admin_requests(t), out, "process_admin_requests")
 
 
 PROCESS_ADMIN_REQUESTS_SQL = f"""
@@ -166,8 +165,8 @@ LEFT JOIN deact_out c ON a.kind = 'deactivate_customer' AND c.customer_id = a.cu
 
 def apply_order_events(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Upsert each order's current status from the change feed."""
-    change = ops.apply_order_events(load_tables(spark, path))
-    return publish(spark, change, out or new_work_path(spark, "apply_order_events"))
+    t = load_tables(spark, path)
+    return publish(t, ops.apply_order_events(t), out, "apply_order_events")
 
 
 APPLY_ORDER_EVENTS_SQL = """

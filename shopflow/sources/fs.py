@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and without reference to a working folder."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it already exists."""
     fs, p = _fs_and_path(spark, path)

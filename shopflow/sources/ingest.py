@@ -2,22 +2,24 @@
 
 Each table is read with its declared schema and reduced to distinct rows.
 Rows breaking a rule go to a quarantine folder with the names of every rule
-they break; the others are written as the typed table. The checked rows are
-checkpointed once, so both writes and the counts read the same result
-without recomputing the rule joins.
+they break; the others are written as the typed table. Checked rows are kept
+on the executors' disks until both folders are written, so the rule joins run
+once, and again only for what a lost executor held. The counts come from the
+written files. A marker, written last, makes the accepted tables readable by
+`load_tables`.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.integrity import Rule, check, foreign, not_null, with_reasons
 from shopflow.schema import TABLE_NAMES
-from shopflow.session import checkpoint_root
-from shopflow.sources.tables import Tables
+from shopflow.sources.tables import Tables, write_marker
 
 
 def ingest_rules(t: Tables) -> dict[str, list[Rule]]:
@@ -55,24 +57,24 @@ def ingest_tables(t: Tables, out: str, names: tuple[str, ...] = TABLE_NAMES) ->
 
     Returns (table_name, rows_read, rows_distinct, rows_accepted, rows_rejected).
     """
-    checkpoint_root(t.spark)
     out = out.rstrip("/")
     rules = ingest_rules(t)
     parts = []
     for name in names:
         raw = t[name]
-        distinct = raw.distinct()
-        checked = with_reasons(distinct, rules.get(name, [])).withColumn("_ok", F.size("reasons") == 0)
-        checked = checked.checkpoint()
-        checked.filter(F.col("_ok")).drop("reasons", "_ok").write.mode("errorifexists").parquet(
-            f"{out}/tables/{name}")
-        checked.filter(~F.col("_ok")).drop("_ok").write.mode("errorifexists").parquet(
-            f"{out}/quarantine/{name}")
-        read = raw.agg(F.count("*").alias("rows_read")).withColumn("table_name", F.lit(name))
-        stats = (checked.agg(F.count("*").alias("rows_distinct"),
-                             F.count(F.when(F.col("_ok"), 1)).alias("rows_accepted"),
-                             F.count(F.when(~F.col("_ok"), 1)).alias("rows_rejected"))
-                 .withColumn("table_name", F.lit(name)))
-        parts.append(read.join(stats, "table_name")
-                     .select("table_name", "rows_read", "rows_distinct", "rows_accepted", "rows_rejected"))
+        checked = with_reasons(raw.distinct(), rules.get(name, []))
+        if name in rules:
+            checked = checked.persist(StorageLevel.DISK_ONLY)
+        counts = [raw.select(F.lit("rows_read").alias("_what"))]
+        for folder, what, rows in (("tables", "rows_accepted", checked.filter(F.size("reasons") == 0).drop("reasons")),
+                                   ("quarantine", "rows_rejected", checked.filter(F.size("reasons") > 0))):
+            rows.write.mode("errorifexists").parquet(f"{out}/{folder}/{name}")
+            counts.append(t.spark.read.schema(rows.schema).parquet(f"{out}/{folder}/{name}").select(F.lit(what)))
+        checked.unpersist()
+        number = {w: F.count_if(F.col("_what") == w) for w in ("rows_read", "rows_accepted", "rows_rejected")}
+        parts.append(reduce(DataFrame.union, counts).agg(
+            F.lit(name).alias("table_name"), number["rows_read"].alias("rows_read"),
+            (number["rows_accepted"] + number["rows_rejected"]).alias("rows_distinct"),
+            *[number[w].alias(w) for w in ("rows_accepted", "rows_rejected")]))
+    write_marker(t.spark, out, {name: f"tables/{name}" for name in names})
     return reduce(DataFrame.unionByName, parts)

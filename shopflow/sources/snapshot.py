@@ -1,14 +1,13 @@
 """Snapshots: export every table into a new folder and restore it.
 
-A snapshot folder holds one Parquet folder per table and, written last, a
-completion marker listing the tables. A reader refuses a folder without the
+A snapshot folder holds one Parquet folder per table and, written last, the
+marker that makes it a tables folder for `load_tables`. A reader refuses a folder without the
 marker, so an interrupted export is never mistaken for a finished one, and an
 export refuses a folder that exists, so no snapshot is ever overwritten.
 """
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 
 from shopflow.schema import TABLE_NAMES
 from shopflow.sources import fs
-from shopflow.sources.tables import Tables
+from shopflow.sources.tables import MARKER, Tables, read_marker, write_marker
 
-MARKER = "_SNAPSHOT_COMPLETE"
+__all__ = ["MARKER", "SnapshotError", "read_snapshot", "verify_snapshot", "write_snapshot"]
 
 
 class SnapshotError(RuntimeError):
@@ -36,7 +35,7 @@ def write_snapshot(t: Tables, target: str, names: tuple[str, ...] = TABLE_NAMES)
         raise SnapshotError(f"snapshot target exists: {target}")
     for name in names:
         t[name].write.mode("errorifexists").parquet(f"{target}/{name}")
-    fs.write_text(spark, f"{target}/{MARKER}", json.dumps({"tables": list(names)}))
+    write_marker(spark, target, {name: name for name in names})
     counts = [spark.read.parquet(f"{target}/{name}").agg(F.count("*").alias("rows_written"))
               .select(F.lit(name).alias("table_name"), "rows_written") for name in names]
     return reduce(DataFrame.unionByName, counts)
@@ -45,14 +44,13 @@ def write_snapshot(t: Tables, target: str, names: tuple[str, ...] = TABLE_NAMES)
 def read_snapshot(spark: SparkSession, snapshot: str) -> Tables:
     """The tables of a completed snapshot, as written (types from the files)."""
     snapshot = snapshot.rstrip("/")
-    marker = f"{snapshot}/{MARKER}"
-    if not fs.exists(spark, marker):
+    places = read_marker(spark, snapshot)
+    if places is None:
         raise SnapshotError(f"snapshot is not complete: {snapshot}")
-    names = json.loads(fs.read_text(spark, marker))["tables"]
-    missing = [n for n in names if not fs.exists(spark, f"{snapshot}/{n}")]
+    missing = [n for n, place in places.items() if not fs.exists(spark, place)]
     if missing:
         raise SnapshotError(f"snapshot misses tables: {missing}")
-    return Tables.of(spark, **{n: spark.read.parquet(f"{snapshot}/{n}") for n in names})
+    return Tables.of(spark, **{n: spark.read.parquet(place) for n, place in places.items()})
 
 
 def _fields(df: DataFrame) -> list[tuple[str, str]]:
@@ -62,8 +60,8 @@ def _fields(df: DataFrame) -> list[tuple[str, str]]:
 def verify_snapshot(restored: Tables, original: Tables) -> DataFrame:
     """(table_name, rows_restored, same_rows) per restored table.
 
-    same_rows holds when names and types match and both multiset
-    differences (`exceptAll`, nulls equal) are empty.
+    same_rows holds when names and types match and every distinct row (nulls
+    equal) occurs equally often on both sides. Each side is read once.
     """
     parts = []
     for name in restored:
@@ -72,10 +70,9 @@ def verify_snapshot(restored: Tables, original: Tables) -> DataFrame:
             parts.append(r.agg(F.count("*").alias("rows_restored"))
                          .select(F.lit(name).alias("table_name"), "rows_restored", F.lit(False).alias("same_rows")))
             continue
-        tagged = (r.select(F.lit(1).alias("_r"), F.lit(0).alias("_d"))
-                  .unionByName(r.exceptAll(o).select(F.lit(0).alias("_r"), F.lit(1).alias("_d")))
-                  .unionByName(o.exceptAll(r).select(F.lit(0).alias("_r"), F.lit(1).alias("_d"))))
-        parts.append(tagged.agg(F.sum("_r").alias("rows_restored"), F.sum("_d").alias("_diff"))
+        balance = (r.withColumn("_r", F.lit(1)).unionByName(o.withColumn("_r", F.lit(-1)))
+                   .groupBy(*r.columns).agg(F.sum("_r").alias("_diff"), F.count_if(F.col("_r") == 1).alias("_n")))
+        parts.append(balance.agg(F.sum("_n").alias("rows_restored"), F.sum(F.abs("_diff")).alias("_diff"))
                      .select(F.lit(name).alias("table_name"),
                              F.coalesce(F.col("rows_restored"), F.lit(0)).cast("long").alias("rows_restored"),
                              (F.coalesce(F.col("_diff"), F.lit(0)) == 0).alias("same_rows")))

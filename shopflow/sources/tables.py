@@ -3,15 +3,24 @@
 `load_tables` returns a `Tables` bundle whose attributes are lazy scans: a job
 touches only the tables and columns it uses, and Catalyst pushes its filters
 and projections into the Parquet readers.
+
+A tables folder holds either `<name>.parquet` for each table or a *version*: a
+marker, written last, that says where each table lies. Jobs that change tables
+write the changed ones and point to the others where they are, so a new
+version costs no more than its changes, and a half-written one can't be read.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.schema import SCHEMAS, TABLE_NAMES
+from shopflow.sources import fs
+
+MARKER = "_TABLES.json"
 
 
 def table_path(path: str, name: str, fmt: str = "parquet") -> str:
@@ -19,12 +28,26 @@ def table_path(path: str, name: str, fmt: str = "parquet") -> str:
     return f"{path.rstrip('/')}/{name}.{fmt}"
 
 
-def load_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table with its declared schema (no inference)."""
+def read_marker(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """Where each table of a version lies; None where `path` has no marker."""
+    path = path.rstrip("/")
+    if not fs.exists(spark, f"{path}/{MARKER}"):
+        return None
+    places = json.loads(fs.read_text(spark, f"{path}/{MARKER}"))
+    return {n: p if p.startswith("/") or ":" in p else f"{path}/{p}" for n, p in places.items()}
+
+
+def write_marker(spark: SparkSession, path: str, places: Mapping[str, str]) -> None:
+    """Complete a version; places without a leading slash lie below `path`."""
+    fs.write_text(spark, f"{path.rstrip('/')}/{MARKER}", json.dumps(dict(places)))
+
+
+def load_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", place: str | None = None) -> DataFrame:
+    """Read one table with its declared schema (no inference), from `place` if given."""
     reader = spark.read.schema(SCHEMAS[name]).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    return reader.load(table_path(path, name, fmt))
+    return reader.load(place or table_path(path, name, fmt))
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -36,10 +59,12 @@ class Tables(Mapping[str, DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None, fmt: str = "parquet"):
+                 frames: Mapping[str, DataFrame] | None = None, fmt: str = "parquet",
+                 places: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
         self.fmt = fmt
+        self._places = dict(places or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
@@ -57,11 +82,17 @@ class Tables(Mapping[str, DataFrame]):
             return list(TABLE_NAMES)
         return list(self._frames)
 
+    def place(self, name: str) -> str | None:
+        """Where the table's Parquet files lie; None for DataFrames in hand and other formats."""
+        if self.path is None or self.fmt != "parquet":
+            return None
+        return fs.absolute(self.spark, self._places.get(name) or table_path(self.path, name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.path is None or name not in SCHEMAS:
                 raise KeyError(name)
-            self._frames[name] = load_table(self.spark, self.path, name, self.fmt)
+            self._frames[name] = load_table(self.spark, self.path, name, self.fmt, self._places.get(name))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -81,4 +112,17 @@ class Tables(Mapping[str, DataFrame]):
 
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
     """The twelve tables below `path`, each read with its declared schema."""
-    return Tables(spark, path, fmt=fmt)
+    return Tables(spark, path, fmt=fmt, places=read_marker(spark, path))
+
+
+def write_version(t: Tables, changed: Mapping[str, DataFrame], out: str) -> None:
+    """A new version of the tables below `out`, to be read by `load_tables`."""
+    places = {}
+    for name in TABLE_NAMES:
+        place = None if name in changed else t.place(name)
+        if place is None:
+            df = changed[name] if name in changed else t[name]
+            place = f"tables/{name}"
+            df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{place}")
+        places[name] = place
+    write_marker(t.spark, out, places)

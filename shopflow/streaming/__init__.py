@@ -11,10 +11,10 @@ from shopflow.streaming.feeds import (
     hourly_revenue_stream,
     incremental_order_ingest,
     order_status_stream,
+    publish_order_status,
+    publish_reviews,
     read_hourly_revenue,
     read_ledger,
-    read_order_status,
-    read_review_outcomes,
     restock_stream,
     review_stream,
 )
@@ -24,10 +24,10 @@ __all__ = [
     "hourly_revenue_stream",
     "incremental_order_ingest",
     "order_status_stream",
+    "publish_order_status",
+    "publish_reviews",
     "read_hourly_revenue",
     "read_ledger",
-    "read_order_status",
-    "read_review_outcomes",
     "restock_stream",
     "review_stream",
 ]

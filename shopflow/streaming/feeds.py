@@ -21,11 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions import hour_start, line_amount
 from shopflow.operators.common import distinct_orders
-from shopflow.operators.reviews import judge_reviews
+from shopflow.operators.changes import restock_lines
+from shopflow.operators.reviews import judge_alone
 from shopflow.schema import CANCELLED, SCHEMAS
-from shopflow.session import checkpoint_root
-from shopflow.sources import fs
-from shopflow.sources.tables import Tables
+from shopflow.sources.tables import Tables, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -94,24 +93,19 @@ def restock_stream(t: Tables, landing: str, ledger: str, checkpoint: str, availa
     """Stock movements for cancellation events, each order restocked once.
 
     The first cancellation event of an order passes the keyed dedupe; later
-    copies and repeats never do, however late. Each micro-batch then looks
-    up the restockable units per (order, product) of orders known to
-    customer_orders and not cancelled there.
+    copies and repeats never do, however late. Each micro-batch then sums the
+    restockable units per (order, product) of its own orders, if they are
+    known to customer_orders and not cancelled there.
     """
     _use_rocksdb(t.spark)
-    checkpoint_root(t.spark)
     firsts = (read_feed(t.spark, landing, "order_events", max_files_per_trigger)
               .filter(F.col("status_id") == CANCELLED).select("order_id").dropDuplicates(["order_id"]))
-    orders = distinct_orders(t).filter(F.col("status_id") != CANCELLED).select("order_id")
-    # The restockable units of every order that could still be cancelled,
-    # computed once per run from the fixed tables; batches only look them up.
-    units = (t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
-             .join(orders, "order_id").distinct()
-             .groupBy("order_id", "product_id").agg(F.sum("quantity").cast("long").alias("units"))
-             .filter(F.col("units") > 0)).checkpoint()
 
     def build(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return units.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        open_ = t.customer_orders.filter(F.col("status_id") != CANCELLED).select("order_id")
+        return (restock_lines(t, batch.join(open_, "order_id", "left_semi"))
+                .groupBy("order_id", "product_id").agg(F.sum("quantity").cast("long").alias("units"))
+                .filter(F.col("units") > 0))
 
     writer = firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_per_batch(ledger, build))
     return _trigger(writer, available_now).start()
@@ -126,21 +120,19 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 STATUS_LOG_SCHEMA = "order_id bigint, status_id int, status_ts timestamp"
 
 
-def order_status_stream(t: Tables, landing: str, log: str, checkpoint: str, available_now: bool = True,
+def order_status_stream(spark: SparkSession, landing: str, log: str, checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per micro-batch, the latest event (ties to the higher status) of each
-    known order; `read_order_status` applies them to the orders table.
+    order; `publish_order_status` puts them into the orders table.
 
     Taking the latest event is idempotent and order-insensitive, so
     redelivered and late events and replayed batches leave the result as it
-    would be over the whole feed.
+    would be over the whole feed. A batch reads nothing but its own events.
     """
-    known = distinct_orders(t).select("order_id")
-    events = read_feed(t.spark, landing, "order_events", max_files_per_trigger)
+    events = read_feed(spark, landing, "order_events", max_files_per_trigger)
 
     def build(batch: DataFrame, _batch_id: int) -> DataFrame:
-        best = (batch.join(known, "order_id", "left_semi").groupBy("order_id")
-                .agg(F.max(F.struct("event_ts", "status_id")).alias("_b")))
+        best = batch.groupBy("order_id").agg(F.max(F.struct("event_ts", "status_id")).alias("_b"))
         return best.select("order_id", F.col("_b.status_id").alias("status_id"),
                            F.col("_b.event_ts").alias("status_ts"))
 
@@ -148,14 +140,24 @@ def order_status_stream(t: Tables, landing: str, log: str, checkpoint: str, avai
     return _trigger(writer, available_now).start()
 
 
-def read_order_status(t: Tables, log: str) -> DataFrame:
-    """The orders table's status after applying the logged upserts."""
+def publish_order_status(t: Tables, log: str, out: str) -> DataFrame:
+    """Upsert the logged statuses into the orders table, once for many batches.
+
+    Writes a new version of the tables below `out`, and beside it
+    `order_status`, which also tells when each order took its status. `t` are
+    the tables the stream started from; events of unknown orders insert
+    nothing. Returns order_status.
+    """
     latest = (_read_batches(t.spark, log, STATUS_LOG_SCHEMA).groupBy("order_id")
               .agg(F.max(F.struct("status_ts", "status_id")).alias("_b")))
-    return (distinct_orders(t).select("order_id", F.col("status_id").alias("_old"))
-            .join(latest, "order_id", "left")
-            .select("order_id", F.coalesce(F.col("_b.status_id"), F.col("_old")).alias("status_id"),
-                    F.col("_b.status_ts").alias("status_ts")))
+    status = F.coalesce(F.col("_b.status_id"), F.col("status_id")).alias("status_id")
+    place = f"{out.rstrip('/')}/order_status"
+    (distinct_orders(t).select("order_id", "status_id").join(latest, "order_id", "left")
+     .select("order_id", status, F.col("_b.status_ts").alias("status_ts"))).write.mode("errorifexists").parquet(place)
+    orders = t.customer_orders.join(latest, "order_id", "left").select(
+        *[status if c == "status_id" else F.col(c) for c in SCHEMAS["customer_orders"].fieldNames()])
+    write_version(t, {"customer_orders": orders}, out)
+    return t.spark.read.schema(STATUS_LOG_SCHEMA).parquet(place)
 
 
 # --- hourly gross order value ----------------------------------------------
@@ -201,28 +203,37 @@ REVIEW_OUT_SCHEMA = ("review_id bigint, customer_id bigint, product_id bigint, r
                      "submitted_at timestamp, comment string, outcome string")
 
 
-def review_stream(load_tables: Callable[[], Tables], landing: str, out: str, checkpoint: str,
+def review_stream(load_tables: Callable[[], Tables], landing: str, log: str, checkpoint: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Judge review submissions per micro-batch against freshly loaded tables
-    and the reviews accepted in earlier batches.
+    """Judge review submissions by rating and delivery as they arrive, each
+    micro-batch against freshly loaded tables.
 
-    Earlier batches are those with a lower batch id, so a replayed batch
-    never sees its own first attempt as stored reviews.
+    Whether an id is shared can change with any later submission, so the log
+    holds each submission's own outcome and `publish_reviews` settles the ids.
     """
     subs = read_feed(load_tables().spark, landing, "reviews", max_files_per_trigger)
 
-    def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        t = load_tables()
-        earlier = None
-        if fs.exists(t.spark, out):
-            earlier = (_read_batches(t.spark, out, REVIEW_OUT_SCHEMA)
-                       .filter((F.col(_BATCH_SCHEMA) < batch_id) & (F.col("outcome") == "accepted")))
-        return judge_reviews(t, batch, earlier).select(*SCHEMAS["reviews"].fieldNames(), "outcome")
+    def build(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return judge_alone(load_tables(), batch).select(*SCHEMAS["reviews"].fieldNames(), "outcome")
 
-    writer = subs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_per_batch(out, build))
+    writer = subs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_per_batch(log, build))
     return _trigger(writer, available_now).start()
 
 
-def read_review_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    """One row per judged submission with the batch that judged it."""
-    return _read_batches(spark, out, REVIEW_OUT_SCHEMA)
+def publish_reviews(spark: SparkSession, log: str, out: str) -> DataFrame:
+    """Write the stored reviews (`reviews`) and the outcome of each review_id
+    (`outcomes`) below `out`; return the outcomes.
+
+    Submissions equal in every column are redeliveries and count once. An id
+    that differing submissions share is duplicate_id and stores no review.
+    """
+    columns = SCHEMAS["reviews"].fieldNames()
+    settled = (_read_batches(spark, log, REVIEW_OUT_SCHEMA)
+               .groupBy(*columns).agg(F.min("outcome").alias("outcome"))
+               .groupBy("review_id").agg(F.count("*").alias("_n"), F.max(F.struct(*columns, "outcome")).alias("_r"))
+               .select("_r", F.when(F.col("_n") > 1, "duplicate_id").otherwise(F.col("_r.outcome")).alias("outcome")))
+    out = out.rstrip("/")
+    (settled.filter(F.col("outcome") == "accepted").select(*[f"_r.{c}" for c in columns])
+     .write.mode("errorifexists").parquet(f"{out}/reviews"))
+    settled.select("_r.review_id", "outcome").write.mode("errorifexists").parquet(f"{out}/outcomes")
+    return spark.read.schema("review_id bigint, outcome string").parquet(f"{out}/outcomes")

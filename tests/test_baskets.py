@@ -103,7 +103,8 @@ def test_order_value_quantiles_within_rank_error(spark, sf001):
         assert r["n_orders"] == n
         for q, est in ((0.5, r["q50"]), (0.9, r["q90"]), (0.99, r["q99"])):
             ranks = [i + 1 for i, x in enumerate(vals) if x == est]
-            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+            nearest = min(abs(k - q * n) for k in range(1, n + 1))  # in a short month no rank may be near enough
+            assert ranks and min(abs(k - q * n) for k in ranks) <= max(0.01 * n, nearest) + 1e-9
 
 
 def test_top_products_bounds(spark, sf001):

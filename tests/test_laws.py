@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import changes
+from shopflow.plans import changes as plans
 from shopflow.plans import snapshots
 from shopflow.schema import TABLE_NAMES
 from shopflow.sources import fs, load_tables
@@ -71,3 +72,14 @@ def test_cancellation_restocks_once(spark, sf0001):
     assert (first.outcomes.agg(F.sum("restocked_units")).first()[0] or 0) == units
     again = changes.cancel_and_restock(t.replace(**first.tables))
     assert again.outcomes.count() == 0
+
+
+def test_jobs_run_on_what_other_jobs_wrote(spark, sf0001):
+    first, second = _target(), _target()
+    assert plans.cancel_and_restock(spark, sf0001, first).count() > 0
+    assert plans.cancel_and_restock(spark, first, second).count() == 0
+    assert _same(load_tables(spark, second).products, load_tables(spark, sf0001).products)
+    assert load_tables(spark, second).customer_orders.count() == load_tables(spark, sf0001).customer_orders.count()
+    ingested = _target()
+    accepted = {r["table_name"]: r["rows_accepted"] for r in snapshots.ingest_raw_tables(spark, first, ingested).collect()}
+    assert load_tables(spark, ingested).reviews.count() == accepted["reviews"]

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
+from itertools import islice
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -75,7 +77,13 @@ def test_rating_rmse_beats_product_mean(spark, which, request):
 def test_segments_cover_every_buyer(spark, sf001):
     got = jobs.customer_segments(spark, sf001)
     assert got.select("customer_id").distinct().count() == got.count()
-    assert {r["segment"] for r in got.select("segment").distinct().collect()} <= set(range(5))
+    rows = [(r["segment"], *(math.log1p(float(r[c])) for c in ("recency_days", "frequency", "monetary"))) for r in got.collect()]
+    assert {r[0] for r in rows} == set(range(5))
+    for i in (1, 3):  # segments explain most of what sets customers apart
+        mean = sum(r[i] for r in rows) / len(rows)
+        parts = [[r[i] for r in rows if r[0] == s] for s in range(5)]
+        within = sum((x - sum(p) / len(p)) ** 2 for p in parts for x in p)
+        assert within < 0.6 * sum((r[i] - mean) ** 2 for r in rows)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -88,5 +96,13 @@ def test_recommendations_beat_popularity(spark, which, request):
     assert recs.select("customer_id").distinct().count() == n_train_customers
     assert recs.groupBy("customer_id").agg(F.countDistinct("product_id").alias("n")).filter("n <> 10").count() == 0
     assert recs.join(train, ["customer_id", "product_id"]).count() == 0
-    baseline = learning.recommend(t, train, affinity=0.0)
-    assert learning.hit_rate(recs, held) >= learning.hit_rate(baseline, held)
+    bought, last, mine = {}, {}, {}
+    for pairs, rows in ((bought, train), (last, held), (mine, recs)):
+        for r in rows.select("customer_id", "product_id").collect():
+            pairs.setdefault(r["customer_id"], set()).add(r["product_id"])
+    buyers = Counter(p for products in bought.values() for p in products)
+    known = {r["product_id"] for r in t.products.select("product_id").collect()}
+    popular = sorted(known, key=lambda p: (-buyers[p], p))
+    plain = {c: set(islice((p for p in popular if p not in products), 10)) for c, products in bought.items()}
+    hits = [sum(bool(last[c] & picks.get(c, set())) for c in last) for picks in (mine, plain)]
+    assert hits[0] >= hits[1]

@@ -51,6 +51,13 @@ def test_day_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(order_ts), GreaterThanOrEqual(order_ts" in text
 
 
+def test_dates_and_statuses_reach_the_scan(spark, sf0001):
+    from shopflow.plans import sales
+    text = plan_text(sales.low_stock_products(spark, sf0001))
+    scan = [line for line in text.splitlines() if "customer_orders" in line and "PushedFilters" in line]
+    assert scan and all("GreaterThanOrEqual(order_ts" in line and "EqualTo(status_id,4)" in line for line in scan)
+
+
 def test_report_reads_only_needed_columns(spark, sf0001):
     from shopflow.plans import sales
     text = plan_text(sales.channel_country_sales(spark, sf0001))

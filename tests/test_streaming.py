@@ -8,7 +8,8 @@ import tempfile
 from shopflow import streaming
 from shopflow.operators import changes
 from shopflow.schema import SCHEMAS
-from tests.tables import event, line, make_tables, order
+from shopflow.sources import load_tables
+from tests.tables import event, line, make_tables, order, review
 
 
 def _land(spark, landing, table, rows):
@@ -58,10 +59,11 @@ def test_status_stream_equals_batch_upsert(spark):
     root = _root()
     landing, log, ckpt = f"{root}/in", f"{root}/log", f"{root}/ckpt"
     _land(spark, landing, "order_events", feed[:2])
-    streaming.order_status_stream(t, landing, log, ckpt).awaitTermination()
+    streaming.order_status_stream(spark, landing, log, ckpt).awaitTermination()
     _land(spark, landing, "order_events", feed[2:] + feed[:1])
-    streaming.order_status_stream(t, landing, log, ckpt).awaitTermination()
-    got = {r["order_id"]: r["status_id"] for r in streaming.read_order_status(t, log).collect()}
+    streaming.order_status_stream(spark, landing, log, ckpt).awaitTermination()
+    got = {r["order_id"]: r["status_id"] for r in streaming.publish_order_status(t, log, f"{root}/new").collect()}
+    assert {r["order_id"]: r["status_id"] for r in load_tables(spark, f"{root}/new").customer_orders.collect()} == got
     batch = changes.apply_order_events(t.replace(order_events=spark.createDataFrame(feed, SCHEMAS["order_events"])))
     assert got == {r["order_id"]: r["status_id"] for r in batch.outcomes.collect()} == {1: 3, 2: 2}
 
@@ -78,3 +80,19 @@ def test_hourly_revenue_counts_late_rows_once(spark):
     got = {r["window_start"].hour: (r["n_orders"], str(r["gross_value"]))
            for r in streaming.read_hourly_revenue(spark, sink).orderBy("window_start").collect()}
     assert got == {10: (2, "7.00"), 8: (1, "0.00")}
+
+
+def test_review_ids_settle_across_batches(spark):
+    """Made-up submissions: one for each outcome, a redelivery and an id that is taken again later."""
+    t = make_tables(spark, customer_orders=[order(1, 10), order(2, 20, status=2)],
+                    order_items=[line(1, 1, 100, 1, "1.00"), line(2, 1, 100, 1, "1.00")])
+    first = [review(1, 10, 100, 5), review(2, 10, 100, 6), review(3, 20, 100, 4), review(4, 10, 100, 3), review(5, 10, 100, None)]
+    later = [review(1, 10, 100, 5), review(4, 10, 100, 2), review(6, 10, 200, 4)]
+    root = _root()
+    for rows in (first, later):
+        _land(spark, f"{root}/in", "reviews", rows)
+        streaming.review_stream(lambda: t, f"{root}/in", f"{root}/log", f"{root}/ckpt").awaitTermination()
+    got = {r["review_id"]: r["outcome"] for r in streaming.publish_reviews(spark, f"{root}/log", f"{root}/out").collect()}
+    assert got == {1: "accepted", 2: "invalid_rating", 3: "not_eligible", 4: "duplicate_id", 5: "invalid_rating",
+                   6: "not_eligible"}
+    assert [r["review_id"] for r in spark.read.parquet(f"{root}/out/reviews").collect()] == [1]
