@@ -8,9 +8,10 @@ to the parent's siblings. Each leaf then takes whole epochs and, of one more
 epoch in a seeded random order, the prefix that fills its budget.
 
 The tree and the budgets are tables with a row for each node. Where a leaf's
-prefix ends is found from token sums over 65,536 ranges of the random order
-and then within the one range that holds the end, so a source with a third of
-all documents is never sorted in one place.
+prefix ends is found from token sums over 1,024 ranges of the random order,
+then over 1,024 parts of the one range that holds the end, and at last among
+that part's documents, so a source with a third of all documents is never
+sorted in one place.
 
 A missing tree value counts as the value 'none', a null text as empty. Rows
 that share both id and text are drawn together.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANGES_BITS = 16
+RANGE_BITS = (10, 20)
 
 Levels = dict[str, Column]
 
@@ -89,6 +90,20 @@ def budgets(leaves: DataFrame, names: list[str], weights: dict[str, dict[str, fl
     return above
 
 
+def _holding_the_end(drawn: DataFrame) -> DataFrame:
+    """Of each leaf, the documents in the `range` where its prefix reaches `rest` tokens.
+
+    `before` counts the tokens ahead of `drawn`, and in the result those ahead of the range.
+    """
+    by_range = Window.partitionBy("_at").orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = (drawn.groupBy("_at", "rest", "before", "range").agg(F.sum("n_tokens").alias("n"))
+           .withColumn("sum", F.col("before") + F.sum("n").over(by_range))
+           .filter((F.col("sum") >= F.col("rest")) & (F.col("sum") - F.col("n") < F.col("rest")))
+           .groupBy("_at").agg(F.min(F.struct("range", (F.col("sum") - F.col("n")).alias("before"))).alias("end"))
+           .select("_at", "end.*"))
+    return drawn.drop("before").join(end, ["_at", "range"])
+
+
 def plan(measured: DataFrame, names: list[str], weights: dict[str, dict[str, float]], temper: float = 0.7,
          budget: float | None = None, max_epochs: int = 4, seed: int = 7) -> DataFrame:
     """For each leaf its budget, the number of whole epochs and the last draw of the next.
@@ -102,17 +117,11 @@ def plan(measured: DataFrame, names: list[str], weights: dict[str, dict[str, flo
                   .select(at, "tokens", "budget", F.floor(F.col("budget") / F.col("tokens")).alias("whole"))
                   .withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens")), "budgets")
     drawn = (measured.join(goal.select("_at", "whole", "rest"), "_at").filter(F.col("rest") > 0)
-             .withColumn("draw", _draw(seed, F.col("whole") + 1))
-             .withColumn("range", F.shiftright("draw", 64 - RANGES_BITS)))
-    ranges = drawn.groupBy("_at", "rest", "range").agg(F.sum("n_tokens").alias("n"))
-    by_range = Window.partitionBy("_at").orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = (ranges.withColumn("sum", F.sum("n").over(by_range))
-           .filter((F.col("sum") >= F.col("rest")) & (F.col("sum") - F.col("n") < F.col("rest")))
-           .groupBy("_at").agg(F.min(F.struct("range", (F.col("sum") - F.col("n")).alias("before"))).alias("end"))
-           .select("_at", "end.*"))
+             .withColumn("draw", _draw(seed, F.col("whole") + 1)).withColumn("before", F.lit(0).cast("long")))
+    for bits in RANGE_BITS:
+        drawn = _holding_the_end(drawn.withColumn("range", F.shiftright("draw", 64 - bits)))
     by_draw = Window.partitionBy("_at").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    last = (drawn.join(end, ["_at", "range"])
-            .withColumn("sum", F.col("before") + F.sum("n_tokens").over(by_draw))
+    last = (drawn.withColumn("sum", F.col("before") + F.sum("n_tokens").over(by_draw))
             .filter(F.col("sum") >= F.col("rest"))
             .groupBy("_at").agg(F.min("draw").alias("last_draw")))
     return stored(goal.join(last, "_at", "left").select("_at", "budget", "whole", "last_draw"), "mixing-plan")
