@@ -7,7 +7,7 @@ sketches are shuffled, whatever the size or skew of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.sql import Window
@@ -34,17 +34,24 @@ def approx_order_total_quantiles(t: Tables, accuracy: int = 1000) -> DataFrame:
     """Median, 90th and 99th percentile order value per month.
 
     `percentile_approx` returns actual order values whose rank is within
-    1/accuracy of the target (here 0.001, well inside the 0.01 allowed).
+    1/accuracy of the target, always rounded up. Where a month has few orders
+    one rank is a large share, so the value at the nearest rank is picked from
+    200 quantiles of the same sketch.
     """
     values = (distinct_lines(t).filter(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
               .groupBy("order_id").agg(F.sum(line_amount()).alias("_v")))
     orders = (open_orders(t).select("order_id", month_start("order_ts").alias("month"))
               .join(values, "order_id", "left")
               .withColumn("_v", F.coalesce(F.col("_v").cast("double"), F.lit(0.0))))
-    q = F.percentile_approx("_v", [0.5, 0.9, 0.99], accuracy)
+    steps, n = 200, F.col("n_orders")
+
+    def at(share: float) -> Column:
+        rank = F.greatest(F.lit(1), F.round(n * share))
+        return F.element_at("_q", F.greatest(F.lit(1), F.round((rank - 0.5) / n * steps)).cast("int"))
+
+    q = F.percentile_approx("_v", [i / steps for i in range(1, steps + 1)], accuracy)
     return (orders.groupBy("month").agg(F.count("*").alias("n_orders"), q.alias("_q"))
-            .select("month", "n_orders", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"),
-                    F.col("_q")[2].alias("q99")))
+            .select("month", "n_orders", at(0.5).alias("q50"), at(0.9).alias("q90"), at(0.99).alias("q99")))
 
 
 def approx_top_products(t: Tables, limit: int = 100, floor_share: float = 0.002) -> DataFrame:
