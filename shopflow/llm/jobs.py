@@ -15,7 +15,7 @@ from shopflow.llm import (chat, content_sort, context_tree, language, mixing, ne
                           repeats, toxicity)
 from shopflow.llm.tables import id_remainder, read
 
-#: Target weights of the training mixture; other values weigh by their size.
+#: Target weights of the training mixture; other values get a share by their size, and these divide the rest.
 LANGUAGE_WEIGHTS = {"lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 
 

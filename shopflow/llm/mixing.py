@@ -4,7 +4,8 @@ Documents form a tree, for example domain, language, source. A token budget
 flows from the root to the leaves in proportion to weights. A node whose
 documents, repeated up to `max_epochs` times, can't use up its share leaves
 the shortage to its siblings; only what the whole family can't use goes back
-to the parent's siblings. Each leaf then takes whole epochs and, of one more
+to the parent's siblings. Values without a set weight get their tempered share
+of the family's tokens, and those with one divide the rest. Each leaf then takes whole epochs and, of one more
 epoch in a seeded random order, the prefix that fills its budget.
 
 The tree and the budgets are tables with a row for each node. Where a leaf's
@@ -64,19 +65,32 @@ def _shared(nodes: DataFrame, parent: list[str]) -> DataFrame:
                         .otherwise(F.greatest(F.lit(0.0), F.col("final") * F.col("weight")))))
 
 
+def _weighed(nodes: DataFrame, parent: list[str], name: str, weights: dict[str, float], temper: float) -> DataFrame:
+    """`nodes` with their `weight`, their share of the family; those with a set weight of 0 are left out."""
+    family = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
+    given = F.lit(None).cast("double")
+    for value, w in weights.items():
+        given = F.when(F.col(name) == value, F.lit(float(w))).otherwise(given)
+    by_size = F.pow(F.col("tokens").cast("double"), F.lit(temper))
+    return (nodes.withColumns({"_given": given, "_size": by_size})
+            .filter(F.col("_given").isNull() | (F.col("_given") > 0))
+            .withColumn("_size", F.col("_size") / F.sum("_size").over(family))
+            .withColumn("weight", F.when(F.col("_given").isNull(), F.col("_size")).otherwise(
+                F.sum(F.when(F.col("_given").isNotNull(), F.col("_size"))).over(family)
+                * F.col("_given") / F.sum("_given").over(family)))
+            .drop("_given", "_size"))
+
+
 def budgets(leaves: DataFrame, names: list[str], weights: dict[str, dict[str, float]], temper: float,
             budget: float | None, max_epochs: int) -> DataFrame:
     """Token budget of every leaf. `leaves` has the tree's columns and `tokens`."""
     above = None
     for depth, name in enumerate(names):
         parent = names[:depth]
-        weight = F.pow(F.col("tokens").cast("double"), F.lit(temper))
-        for value, w in weights.get(name, {}).items():
-            weight = F.when(F.col(name) == value, F.lit(float(w))).otherwise(weight)
         nodes = (leaves.groupBy(*names[: depth + 1]).agg(F.sum("tokens").alias("tokens"))
                  .filter(F.col("tokens") > 0)
-                 .withColumns({"weight": weight, "most": F.col("tokens") * float(max_epochs), "node": F.col(name)})
-                 .filter(F.col("weight") > 0))
+                 .withColumns({"most": F.col("tokens") * float(max_epochs), "node": F.col(name)}))
+        nodes = _weighed(nodes, parent, name, weights.get(name, {}), temper)
         if above is None:
             everything = F.sum("tokens").over(Window.partitionBy(F.lit(0)))
             nodes = nodes.withColumn("budget", F.least(
@@ -109,7 +123,8 @@ def plan(measured: DataFrame, names: list[str], weights: dict[str, dict[str, flo
     """For each leaf its budget, the number of whole epochs and the last draw of the next.
 
     `measured` has _at, _print and n_tokens. Values that `weights` doesn't list
-    weigh as much as their tokens to the power `temper`.
+    get the share of their family that their tokens to the power `temper` have
+    in the sum over all siblings; the listed ones divide the rest by weight.
     """
     leaves = stored(measured.groupBy("_at").agg(F.sum("n_tokens").alias("tokens")).select("_at.*", "tokens"), "leaves")
     at = F.struct(*names).alias("_at")

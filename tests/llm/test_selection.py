@@ -45,6 +45,18 @@ def test_budgets_fill_siblings_before_ancestors(spark):
         assert found == pytest.approx(want)
 
 
+def test_values_without_a_weight_leave_the_others_their_share(spark):
+    tokens = {"en": 40e6, "de": 10e6, "fr": 10e6, "es": 6e6, "none": 33e6, "it": 1e6}
+    table = spark.createDataFrame([(k, int(n)) for k, n in tokens.items()], "lang string, tokens long")
+    weights = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+    found = {x["lang"]: x["budget"] for x in mixing.budgets(table, ["lang"], {"lang": weights}, 0.7, None, 4).collect()}
+    size = {k: n ** 0.7 / sum(m ** 0.7 for m in tokens.values()) for k, n in tokens.items()}
+    rest = 1 - size["none"] - size["it"]
+    assert found == pytest.approx({k: 100e6 * (rest * weights[k] if k in weights else size[k]) for k in tokens})
+    none = mixing.budgets(table, ["lang"], {"lang": {"en": 0.0, "none": 0.0}}, 1.0, 27e6, 4).collect()
+    assert {x["lang"]: x["budget"] for x in none} == pytest.approx({k: tokens[k] for k in ("de", "fr", "es", "it")})
+
+
 def test_epochs_hold_whole_passes_and_one_prefix(documents):
     docs = documents([(i, "w " * (1 + i % 9)) for i in range(900)]).withColumn(
         "source", F.when(F.col("doc_id") < 800, "big").otherwise("small"))
