@@ -15,8 +15,8 @@ may reach the limit is confirmed on the full sets.
 Texts with the same words are compared once. In each band, every text is first
 compared with the band's first one alone. Only texts of one band that end up in
 different groups are then compared with each other, until their groups are
-linked. Bands with very many such texts are split by all other bands, as
-similar texts agree in more than one.
+linked. Bands with more than `CROWD` texts are cut into blocks, and each pair of
+blocks is a task's work of its own, save pairs within one group.
 
 Null texts and texts without words are linked with nothing. Shingles are
 compared by 50-bit hashes. Two texts at the very limit are missed with a chance
@@ -47,6 +47,7 @@ BY_CHANCE = 0.1699
 #: Estimates have a standard deviation of 0.035 at the limit; four of them are allowed for.
 MIN_ESTIMATE = 0.66
 CROWD = 5000
+WHOLE = -1  # side of texts that are compared with all others of their task
 GROUP_TEXTS = 500
 HASH_BITS = 64 - tb.ROW_BITS
 
@@ -145,20 +146,17 @@ def _candidates(rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, np.nda
     """For each text of a band, later ones of other groups that are likely similar.
 
     Texts that agree in several bands are candidates in the first of them
-    alone; where that band was split, in its part by the second. `group` may
-    change meanwhile.
+    alone. Of two blocks, only texts on different sides are compared. `group`
+    may change meanwhile.
     """
-    registers, at, other = _matrix(rows["registers"]), rows["at"][0].as_py(), rows["other"][0].as_py()
+    registers, at, side = _matrix(rows["registers"]), rows["at"][0].as_py(), rows["side"].to_numpy()
     for i in range(len(group) - 1):
-        far = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        far = np.flatnonzero((group[i + 1:] != group[i]) & ((side[i] == WHOLE) | (side[i + 1:] != side[i]))) + i + 1
         if len(far):
             equal = registers[far] == registers[i]
             likely = estimate(equal.sum(1)) >= MIN_ESTIMATE
             far, agree = far[likely], equal[likely].reshape(-1, REGISTERS // BAND, BAND).all(2)
             own = agree.argmax(1) == at
-            if other >= 0:
-                agree[:, at] = False
-                own &= agree.argmax(1) == other
             if own.any():
                 yield i, far[own]
 
@@ -243,6 +241,33 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(held.select("node"), held, "node", "key").withColumnRenamed("label", "group")
 
 
+def in_blocks(texts: DataFrame, size: int) -> DataFrame:
+    """Texts (band, node, group and others) once for each pair of blocks they belong to, with their `side`.
+
+    Blocks hold about `size` texts of a band. Groups above that have blocks of
+    their own, which are never paired with each other; all others share theirs.
+    `band` becomes the key of the pair.
+    """
+    counts = texts.groupBy("band", "group").agg(F.count("*").alias("n"))
+    owners = stored(counts.withColumn("owner", F.when(F.col("n") > size, F.col("group")).otherwise(-1))
+                    .groupBy("band", "owner").agg(F.ceil(F.sum("n") / size).alias("parts")), "block-counts")
+    blocks = owners.select("band", F.explode(F.sequence(F.lit(1), F.col("parts"))).alias("part"), "owner").select(
+        "band", F.struct("owner", F.col("part").cast("long").alias("part")).alias("one"))
+    pairs = (blocks.join(blocks.withColumnRenamed("one", "two"), "band")
+             .filter("one = two and one.owner = -1 or one < two and (one.owner != two.owner or one.owner = -1)")
+             .withColumn("pair", F.xxhash64("band", "one", "two")))
+    sides = (pairs.select("band", "pair", F.col("one").alias("block"), F.expr(f"if(one = two, {WHOLE}, 0)").alias("side"))
+             .unionByName(pairs.filter("one != two").select("band", "pair", F.col("two").alias("block"), F.lit(1).alias("side"))))
+    own = owners.filter("owner != -1").select("band", F.col("owner").alias("group"), F.col("parts").alias("own"))
+    common = owners.filter("owner = -1").select("band", F.col("parts").alias("common"))
+    placed = (texts.join(F.broadcast(own), ["band", "group"], "left").join(F.broadcast(common), "band", "left")
+              .withColumn("block", F.struct(
+                  F.when(F.col("own").isNotNull(), F.col("group")).otherwise(-1).alias("owner"),
+                  (F.pmod(F.xxhash64("node"), F.coalesce("own", "common")) + 1).alias("part"))))
+    return (placed.join(sides, ["band", "block"]).withColumn("band", F.col("pair"))
+            .select(*texts.columns, "side"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The group of every document.
 
@@ -268,13 +293,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     links = confirmed(likely, texts, shingle_words)
     placed = shared.join(_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
     split = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo != hi")
-    apart = placed.join(split.select("band"), "band").join(sketch, "node").select(
-        "band", "at", F.lit(-1).alias("other"), "node", "group", "registers", "n")
-    crowds = (apart.filter(F.col("n") > CROWD).select("*", F.posexplode(_bands()).alias("_other", "_band"))
-              .filter("_other != at").withColumn("band", F.xxhash64("band", "_other", "_band"))
-              .withColumn("other", F.col("_other")).drop("_other", "_band"))
-    row = "band long, at int, other int, node long, group long, registers binary"
-    across = stored(apart.filter(F.col("n") <= CROWD).unionByName(crowds).drop("n")
+    apart = stored(placed.join(split.select("band"), "band").select("band", "at", "node", "group", "n"), "bands-apart")
+    tasks = (apart.filter(F.col("n") <= CROWD).withColumn("side", F.lit(WHOLE))
+             .unionByName(in_blocks(apart.filter(F.col("n") > CROWD), CROWD // 2)).drop("n").join(sketch, "node"))
+    row = "band long, at int, side int, node long, group long, registers binary"
+    across = stored(tasks.select("band", "at", "side", "node", "group", "registers")
                     .repartition("band").sortWithinPartitions("band").mapInArrow(_with_candidates, row), "candidates")
     more = stored(across.join(texts, "node").repartition("band").sortWithinPartitions("band")
                   .mapInArrow(partial(_link_groups, size=shingle_words), "a long, b long"), "links-across")

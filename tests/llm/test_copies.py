@@ -69,6 +69,19 @@ def test_crowded_bands_are_split(documents, monkeypatch):
     assert key((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == key(groups(rows))
 
 
+def test_a_crowd_is_dealt_out_in_blocks(spark):
+    group = lambda i: 0 if i < 600 else 600 if i < 700 else i
+    rows = [(5, i, group(i)) for i in range(730)]
+    found = near_duplicates.in_blocks(spark.createDataFrame(rows, "band long, node long, group long"), 50).collect()
+    tasks: dict[int, list] = {}
+    for x in found:
+        tasks.setdefault(x["band"], []).append((x["node"], x["side"]))
+    assert max(map(len, tasks.values())) < 200
+    met = [tuple(sorted((a, b))) for t in tasks.values() for k, (a, s) in enumerate(t) for b, z in t[:k]
+           if group(a) != group(b) and (s == near_duplicates.WHOLE or s != z)]
+    assert len(met) == len(set(met)) == 600 * 130 + 100 * 30 + 30 * 29 // 2
+
+
 def test_near_duplicates_of_odd_rows(documents):
     found = near_duplicates.near_duplicates(documents(ODD)).collect()
     linked = [r for r in found if r["n_shingles"]]
