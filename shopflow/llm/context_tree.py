@@ -7,10 +7,11 @@ extensions by how well each explains the whole corpus. The result is one
 probability for each context and next byte, and a code length for each text.
 
 The corpus is counted by Spark: runs of `DEPTH` bytes and the next one, over
-whole texts, with a mark before and after each. A context gets a node of its
-own where it holds at least 1/`NODES` of the corpus, at any corpus size, so no
-depth has more than `NODES` nodes and the finished tree can be sent to every
-task. What a node's extensions don't cover is counted as one more extension.
+whole texts, with a mark before and after each. Every context that occurs has a
+node, so the model grows with the corpus. Tasks mix the subtrees of contexts of
+`SPLIT` bytes, and the few shorter contexts are mixed in one place. The chances
+of common runs are sent to the tasks that score texts, all others are joined.
+`ContextTree` holds a model in memory, for small corpora.
 
 Beside it stands a word model with add-one smoothing. Counts of words with at
 least 1/`FREQUENT` of all tokens are sent to the tasks, all others are joined.
@@ -21,6 +22,7 @@ Null texts count as empty; they hold the end mark alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,13 @@ from shopflow.llm.tables import numbered, stored
 DEPTH = 5
 NODES = 1 << 16
 FREQUENT = 1 << 16
+SPLIT = 3
+SUBTREE_ROWS = 1 << 16
+SLOT_BITS = 22
 MARK = 0xFF  # never part of UTF-8
 END_WORD = 0
 BLOCK_BYTES = 6 << 20
+SCORE_BYTES = 1 << 20  # each byte takes about 60 while it is scored
 
 
 def marked(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +183,127 @@ def fit(grams: DataFrame, nodes: int = NODES) -> ContextTree:
     return ContextTree(np.array([r["depth"] for r in rows] or [0]), np.array([r["context"] for r in rows] or [0]), counts)
 
 
-def score_texts(docs: DataFrame, held_out: Column, nodes: int = NODES, frequent: int = FREQUENT) -> DataFrame:
+class Level(NamedTuple):
+    """Counters of the contexts of one depth; `up` leads to them from those one byte longer."""
+
+    up: np.ndarray
+    context: np.ndarray
+    counter: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    mixed: np.ndarray
+    keep: np.ndarray
+
+
+def rise(context: np.ndarray, counter: np.ndarray, zeros: np.ndarray, ones: np.ndarray,
+         below: np.ndarray | None, depths: int) -> list[Level]:
+    """So many depths from the given contexts (nearest byte first) towards the empty one.
+
+    `below` is how well their extensions explain the corpus, None at full depth.
+    """
+    levels = []
+    for _ in range(depths):
+        _, first, up = np.unique(context << 8 | counter, return_index=True, return_inverse=True)
+        context, counter = context[first], counter[first]
+        zeros, ones = (np.bincount(up, weights=x, minlength=len(first)).astype(float) for x in (zeros, ones))
+        mixed = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
+        keep = np.ones(len(first))
+        if below is not None:
+            alone = mixed - np.log(2)
+            mixed = np.logaddexp(alone, np.bincount(up, weights=below, minlength=len(first)) - np.log(2))
+            keep = np.exp(alone - mixed)
+        levels.append(Level(up, context, counter, zeros, ones, mixed, keep))
+        context, below = context >> 8, mixed
+    return levels
+
+
+def sink(levels: list[Level], got: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of a 1 gathered on the way back, and the weight left to longer contexts."""
+    for x in reversed(levels):
+        got = got + left * x.keep * (x.ones + 0.5) / (x.zeros + x.ones + 1)
+        left = left * (1 - x.keep)
+        got, left = got[x.up], left[x.up]
+    return got, left
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[Level]]]:
+    """Runs, their counts, their bits and levels, for whole subtrees at a time, from ordered batches."""
+    def levels(run: np.ndarray, n: np.ndarray):
+        bit = np.arange(8)
+        last = (run & 255)[:, None]
+        one = (last >> (7 - bit) & 1).ravel()
+        every = np.repeat(n, 8)
+        return run, n, one, rise(np.repeat(run >> 8, 8), (1 << bit | last >> (8 - bit)).ravel(),
+                                 every * (1 - one), every * one, None, DEPTH - SPLIT + 1)
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(np.stack([batch.column("run").to_numpy(), batch.column("n").to_numpy()]))
+        size += batch.num_rows
+        if size >= SUBTREE_ROWS:
+            rows = np.concatenate(waiting, 1)
+            tree = rows[0] >> 8 * (DEPTH + 1 - SPLIT)
+            end = np.searchsorted(tree, tree[-1])
+            if end:
+                yield levels(*rows[:, :end])
+            waiting, size = [rows[:, end:]], 0
+    if waiting and (rows := np.concatenate(waiting, 1)).size:
+        yield levels(*rows)
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, _, levels in _subtrees(batches):
+        x = levels[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (x.context >> 8, x.counter, x.zeros, x.ones, x.mixed)],
+                                         ["context", "counter", "zeros", "ones", "mixed"])
+
+
+def run_chances(grams: DataFrame) -> DataFrame:
+    """run (nearest byte first, the next one last), n and log10 of the next byte's chance, for all `grams` (key, n).
+
+    Runs with a count of 0 get a chance without adding to the model.
+    """
+    run = F.col("key").bitwiseAND(255)
+    for i in range(1, DEPTH + 1):
+        run = run + F.shiftleft(F.shiftright("key", 8 * i).bitwiseAND(255), 8 * (DEPTH + 1 - i))
+    runs = stored(grams.groupBy("key").agg(F.sum("n").alias("n")).select(run.alias("run"), "n"), "runs")
+    ordered = runs.repartition(F.shiftright("run", 8 * (DEPTH + 1 - SPLIT))).sortWithinPartitions("run")
+    short = (ordered.mapInArrow(_summaries, "context long, counter long, zeros double, ones double, mixed double")
+             .groupBy("context", "counter").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "mixed")])
+             .orderBy("context", "counter").toArrow())
+    context, counter, zeros, ones, mixed = (c.to_numpy() for c in short.columns)
+    levels = rise(context, counter, zeros, ones, mixed, SPLIT)
+    top = len(levels[-1].keep)
+    above = grams.sparkSession.sparkContext.broadcast((context << 8 | counter, *sink(levels, np.zeros(top), np.ones(top))))
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, got, left = above.value
+        for run, n, one, levels in _subtrees(batches):
+            at = np.searchsorted(key, levels[-1].context >> 8 << 8 | levels[-1].counter)
+            chance, _ = sink(levels, got[at], left[at])
+            logs = np.log10(np.where(one == 1, chance, 1 - chance)).reshape(-1, 8).sum(1)
+            yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(n), pa.array(logs.astype(np.float32))], ["run", "n", "log10"])
+
+    return stored(ordered.mapInArrow(chances, "run long, n long, log10 float"), "run-chances")
+
+
+def slot(run: np.ndarray, bits: int) -> np.ndarray:
+    return (run.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def common_runs(chances: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Run and log10 by slot; the most common run of each slot has it."""
+    total = chances.agg(F.sum("n")).first()[0] or 0
+    rows = chances.filter((F.col("n") > 0) & (F.col("n") * (1 << bits) >= total)).toArrow()
+    run, n, log10 = (c.to_numpy() for c in rows.columns)
+    order = np.argsort(n, kind="stable")
+    held, logs = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.float32)
+    at = slot(run[order], bits)
+    held[at], logs[at] = run[order], log10[order]
+    return held, logs
+
+
+def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, slot_bits: int = SLOT_BITS) -> DataFrame:
     """Scores of all documents by models of those where `held_out` is false.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (word
@@ -188,14 +314,17 @@ def score_texts(docs: DataFrame, held_out: Column, nodes: int = NODES, frequent:
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = words.filter((F.col("n") * frequent >= tokens) | (F.col("key") == END_WORD))
     pairs = sorted((r["key"], r["n"]) for r in often.select("key", "n").collect())
+    others = docs.filter(F.coalesce(held_out, F.lit(True))).select("text").mapInArrow(_count, "of_words boolean, key long, n long")
+    chances = run_chances(counts.filter(~F.col("of_words")).select("key", "n").union(
+        others.filter(~F.col("of_words")).select("key", F.lit(0).cast("long"))))
     model = docs.sparkSession.sparkContext.broadcast((
-        fit(counts.filter(~F.col("of_words")), nodes),
+        common_runs(chances, slot_bits),
         np.array([k for k, _ in pairs] or [END_WORD], np.int64), np.array([n for _, n in pairs] or [0], np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, key, n = model.value
+        (held, log10), key, n = model.value
         for batch in batches:
-            for block in tb.blocks(batch, limit=BLOCK_BYTES):
+            for block in tb.blocks(batch, limit=SCORE_BYTES):
                 found, hashes = word_hashes(block)
                 at = np.minimum(np.searchsorted(key, hashes), len(key) - 1)
                 known = key[at] == hashes
@@ -205,21 +334,35 @@ def score_texts(docs: DataFrame, held_out: Column, nodes: int = NODES, frequent:
                         np.bincount(row, weights=known & (n[at] > 0), minlength=block.rows).astype(np.int64) + (end > 0)]
                 logs = np.bincount(row, weights=np.where(known, np.log10(n[at] + 1.0), 0), minlength=block.rows) + np.log10(end + 1)
                 rare = np.concatenate(([0], np.cumsum(np.bincount(row, weights=~known, minlength=block.rows)))).astype(np.int32)
+                data, place = marked(block)
+                run = data[place].astype(np.int64)
+                for i in range(1, DEPTH + 1):
+                    run |= data[place - i].astype(np.int64) << 8 * (DEPTH + 1 - i)
+                in_slot = slot(run, slot_bits)
+                common = held.take(in_slot) == run
+                first = block.offsets + np.arange(block.rows + 1)
+                score = np.add.reduceat(np.where(common, log10.take(in_slot), 0).astype(float), first[:-1])
+                rare_runs = np.concatenate(([0], np.cumsum(~common)))[first].astype(np.int32)
                 own = batch.select(["row_no", "doc_id", "held_out"]).slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, *map(pa.array, sums), pa.array(logs), pa.array(tree.scores(block)),
-                     pa.array(np.diff(block.offsets)), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known]))],
-                    ["row_no", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "n_bytes", "rare"])
+                    [*own.columns, *map(pa.array, sums), pa.array(logs), pa.array(score),
+                     pa.array(np.diff(block.offsets)), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known])),
+                     pa.ListArray.from_arrays(pa.array(rare_runs), pa.array(run[~common]))],
+                    ["row_no", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "n_bytes", "rare", "rare_runs"])
 
     scored = stored(
         numbered(docs.select("doc_id", "text", held_out.alias("held_out"))).mapInArrow(
             score, f"row_no long, doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_tokens long, n_known long, "
-                   "logs double, score double, n_bytes long, rare array<long>"), "scored")
+                   "logs double, score double, n_bytes long, rare array<long>, rare_runs array<long>"), "scored")
     joined = (scored.select("row_no", F.explode("rare").alias("key"))
               .join(words.filter(F.col("n") * frequent < tokens).select("key", "n"), "key")
               .groupBy("row_no").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
+    of_runs = (scored.select("row_no", F.explode("rare_runs").alias("run")).join(chances.select("run", "log10"), "run")
+               .groupBy("row_no").agg(F.sum("log10").alias("more_score")))
     nothing = F.lit(0)
-    return scored.drop("rare").join(joined, "row_no", "left").select(
+    whole = (scored.drop("rare", "rare_runs").join(joined, "row_no", "left").join(of_runs, "row_no", "left")
+             .withColumn("score", F.col("score") + F.coalesce("more_score", nothing)))
+    return whole.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", nothing)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", nothing)

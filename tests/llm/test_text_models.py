@@ -139,6 +139,18 @@ def test_word_model_equals_its_formula(documents):
             assert x["base_score"] == pytest.approx(base) and x["score"] < 0
 
 
+@pytest.mark.parametrize("bits", [22, 6])
+def test_rare_contexts_count_at_full_depth(documents, bits):
+    r = random.Random(8)
+    rows = [(i, text(r, "xa", 300)) for i in range(60)] + [(i, text(r, "xb", 40)) for i in range(60, 64)] + [(70, None), (71, "Zq é")]
+    held_out = F.col("doc_id") % 7 == 2
+    counts = context_tree.count_corpus(documents([x for x in rows if x[0] % 7 != 2])).filter("not of_words")
+    tree = context_tree.fit(counts, nodes=1 << 40)  # a node for every context
+    want = dict(zip([i for i, _ in rows], tree.scores(tb.block_of([t or "" for _, t in rows]))))
+    found = context_tree.score_texts(documents(rows), held_out, slot_bits=bits).collect()
+    assert {x["doc_id"]: x["score"] for x in found} == pytest.approx(want, rel=1e-4)
+
+
 def test_context_tree_is_a_distribution(documents):
     r = random.Random(7)
     train = [(i, text(r, "xa", 80)) for i in range(60)]
