@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import (chat, content_sort, context_tree, language, mixing, near_duplicates, packing, quality,
+from shopflow.llm import (chat, content_sort, context_tree, language, manifest, mixing, near_duplicates, packing, quality,
                           repeats, toxicity)
 from shopflow.llm.tables import id_remainder, read
 
@@ -79,3 +79,22 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def rotate_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversation as a training dialogue for each of its speakers."""
     return chat.rotate_perspectives(read(spark, folder, "conversations"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a hash tree over the table, and whether its proof still holds.
+
+    To show that a proof notices changes, `n_chars` counts as raised by 1 in the
+    copy that is checked of every seventh document.
+    """
+    docs = read(spark, folder, "documents")
+    hashed = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaf = hashed(F.col("n_chars"))
+    changed = F.when(id_remainder(F.col("doc_id"), 7) == 0, hashed(F.col("n_chars") + 1))
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), changed.alias("changed"))
+    proofs = manifest.prove(rows, "lang", ["doc_id"], "leaf")
+    subroot = manifest.fold(F.coalesce("changed", "leaf"), F.col("place"), F.col("path"))
+    return (proofs.withColumn("folded_root", manifest.fold(subroot, F.col("subplace"), F.col("subpath")))
+            .select("doc_id", "leaf", "subroot", "root",
+                    manifest.digest(F.array_join(F.concat("path", "subpath"), "")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
