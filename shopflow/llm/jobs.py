@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import (chat, content_sort, context_tree, language, manifest, mixing, near_duplicates, packing, quality,
-                          repeats, toxicity)
+                          repeats, search, toxicity)
 from shopflow.llm.tables import id_remainder, read
 
 #: Target weights of the training mixture; other values get a share by their size, and these divide the rest.
@@ -98,3 +98,8 @@ def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "leaf", "subroot", "root",
                     manifest.digest(F.array_join(F.concat("path", "subpath"), "")).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see how much of it the corpus holds."""
+    return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)

@@ -71,7 +71,9 @@ def _subtrees(nodes: DataFrame) -> DataFrame:
 def checkpoints(leaves: DataFrame) -> list[DataFrame]:
     """The leaves (tree, place, size, node), and every STEPth level above them, stored, up to the roots of all trees."""
     levels = [leaves]
-    while levels[-1].filter("size > 1").limit(1).count():
+    most = leaves.agg(F.max("size")).first()[0] or 0
+    while most > 1:
+        most = -(-most // (1 << STEP))
         levels.append(stored(_subtrees(levels[-1].select("tree", "place", "size", "node")).select(
             "tree", F.col("subtree").alias("place"), F.ceil(F.col("size") / (1 << STEP)).cast("long").alias("size"),
             F.element_at("levels", -1)[0].alias("node")), "tree-level"))

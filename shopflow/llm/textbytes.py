@@ -84,8 +84,9 @@ def keys(n: int) -> np.ndarray:
     return _keys[:n]
 
 
-def words(block: Block) -> Words:
-    solid = ~IS_SPACE[block.data]
+def words(block: Block, part_of_word: np.ndarray = ~IS_SPACE) -> Words:
+    """The maximal runs of bytes for which the table `part_of_word` is true."""
+    solid = part_of_word[block.data]
     begins, ends = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     ends[:-1] &= ~solid[1:]
