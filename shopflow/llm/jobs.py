@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import (chat, content_sort, context_tree, language, manifest, mixing, near_duplicates, packing, quality,
+from shopflow.llm import (chat, content_sort, context_tree, language, manifest, mixing, near_duplicates, ngram_join, packing, quality,
                           repeats, search, toxicity)
 from shopflow.llm.tables import id_remainder, read
 
@@ -103,3 +103,8 @@ def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to see how much of it the corpus holds."""
     return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)
+
+
+def join_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share 80 % of their shingles of five words, directly or through others."""
+    return ngram_join.ngram_join(read(spark, folder, "documents"))

@@ -126,7 +126,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(estimate(equal) >= MIN_ESTIMATE))
 
 
-def _by_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def by_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of one band after the other, from batches that are ordered by band."""
     waiting: pa.Table | None = None
     for batch in batches:
@@ -163,7 +163,7 @@ def _candidates(rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, np.nda
 
 def _with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only the texts that are likely similar to one of another group."""
-    for rows in _by_band(batches):
+    for rows in by_band(batches):
         wanted = np.zeros(len(rows), bool)
         for i, others in _candidates(rows, rows["group"].to_numpy()):
             wanted[i] = wanted[others] = True
@@ -173,7 +173,7 @@ def _with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _link_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Compare candidates of different groups in full until their groups are linked."""
-    for rows in _by_band(batches):
+    for rows in by_band(batches):
         sets: list[np.ndarray] = []
         for batch in rows.to_batches():
             for block in tb.blocks(batch):
@@ -235,7 +235,7 @@ def _bands() -> Column:
                      for i in range(REGISTERS // BAND)])
 
 
-def _groups(links: DataFrame) -> DataFrame:
+def groups_of(links: DataFrame) -> DataFrame:
     """node and the least node that its links lead to, for all linked nodes."""
     held = links.select(F.col("b").alias("node"), F.col("a").alias("key")).union(links.select("a", "a")).distinct()
     return connected_components(held.select("node"), held, "node", "key").withColumnRenamed("label", "group")
@@ -260,7 +260,7 @@ def in_blocks(texts: DataFrame, size: int) -> DataFrame:
              .unionByName(pairs.filter("one != two").select("band", "pair", F.col("two").alias("block"), F.lit(1).alias("side"))))
     own = owners.filter("owner != -1").select("band", F.col("owner").alias("group"), F.col("parts").alias("own"))
     common = owners.filter("owner = -1").select("band", F.col("parts").alias("common"))
-    placed = (texts.join(F.broadcast(own), ["band", "group"], "left").join(F.broadcast(common), "band", "left")
+    placed = (texts.join(own, ["band", "group"], "left").join(common, "band", "left")
               .withColumn("block", F.struct(
                   F.when(F.col("own").isNotNull(), F.col("group")).otherwise(-1).alias("owner"),
                   (F.pmod(F.xxhash64("node"), F.coalesce("own", "common")) + 1).alias("part"))))
@@ -291,7 +291,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     likely = (stars.join(sketch.toDF("a", "left"), "a").join(sketch.toDF("b", "right"), "b")
               .mapInArrow(_likely, "a long, b long"))
     links = confirmed(likely, texts, shingle_words)
-    placed = shared.join(_groups(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    placed = shared.join(groups_of(links), "node", "left").withColumn("group", F.coalesce("group", "node"))
     split = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo != hi")
     apart = stored(placed.join(split.select("band"), "band").select("band", "at", "node", "group", "n"), "bands-apart")
     tasks = (apart.filter(F.col("n") <= CROWD).withColumn("side", F.lit(WHOLE))
@@ -301,7 +301,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
                     .repartition("band").sortWithinPartitions("band").mapInArrow(_with_candidates, row), "candidates")
     more = stored(across.join(texts, "node").repartition("band").sortWithinPartitions("band")
                   .mapInArrow(partial(_link_groups, size=shingle_words), "a long, b long"), "links-across")
-    groups = _groups(links.unionByName(more))
+    groups = groups_of(links.unionByName(more))
     members = classes.join(groups, "node", "left").select("words", F.coalesce("group", "node").alias("group"), "best")
     chosen = members.groupBy("group").agg(F.min("best").alias("best"))
     best = members.select("words", "group").join(chosen, "group").select("words", "best")
