@@ -8,7 +8,7 @@ it has in common with a path counts for every set below, and a subtree is left
 as soon as the rest of the sets is too short to reach the limit.
 
 Before texts are fetched for that, pairs whose bitmaps (the parity of the set's hashes in
-each of `BITS` places) differ in more places than the limit allows go. This loses no link.
+as many places as it has hashes, or more) differ in more places than the limit allows go. This loses no link.
 Of the sets that meet under a shingle, all are first compared with a shortest one. Only sets that
 still belong to different groups are then compared with each other, in blocks
 where more than `CROWD` meet.
@@ -27,6 +27,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from shopflow.llm.tables import numbered, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BITS = 1024
+MOST_BITS = 1 << 15
 CROWD = 4000
 TRIE_SETS = 500
 SAMPLED = 64
@@ -119,14 +120,13 @@ def frequencies(docs: DataFrame, size: int) -> Order:
     return Order(often["hash"].to_numpy(), often["count"].to_numpy())
 
 
-def bitmaps(row: np.ndarray, hashes: np.ndarray, rows: int) -> list[bytes]:
-    out = []
-    for first in range(0, rows, 1024):
-        a, b = np.searchsorted(row, [first, first + 1024])
-        n = min(1024, rows - first)
-        bits = np.bincount((row[a:b] - first) * BITS + (hashes[a:b] % np.uint64(BITS)).astype(np.int64), minlength=n * BITS)
-        out += [r.tobytes() for r in np.packbits((bits & 1).astype(bool).reshape(n, BITS), axis=1)]
-    return out
+def bitmaps(row: np.ndarray, hashes: np.ndarray, n: np.ndarray) -> list[bytes]:
+    """Of each set of n hashes, the parity of those in each of at least n places; a power of two, 64 to MOST_BITS."""
+    bits = 1 << np.clip(np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64), 6, MOST_BITS.bit_length() - 1)
+    ends = np.cumsum(bits)
+    places = (ends - bits)[row] + (hashes % bits[row].astype(np.uint64)).astype(np.int64)
+    packed = np.packbits(np.bincount(places, minlength=int(bits.sum())).astype(np.uint8) & 1).tobytes()
+    return [packed[(e - k) // 8: e // 8] for e, k in zip(ends.tolist(), bits.tolist())]
 
 
 def _begin(batches: Iterator[pa.RecordBatch], order: Order, size: int) -> Iterator[pa.RecordBatch]:
@@ -141,7 +141,7 @@ def _begin(batches: Iterator[pa.RecordBatch], order: Order, size: int) -> Iterat
             offsets = np.concatenate([[0], np.cumsum(np.where(n > 0, n - needed_of(n) + 1, 0))]).astype(np.int32)
             own = batch.select(["row_no", "doc_id"]).slice(block.first, block.rows)
             yield pa.RecordBatch.from_arrays(
-                [*own.columns, pa.array(text.view(np.int64)), pa.array(n), pa.array(bitmaps(row, hashes, block.rows), pa.binary()),
+                [*own.columns, pa.array(text.view(np.int64)), pa.array(n), pa.array(bitmaps(row, hashes, n), pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(first.view(np.int64)))],
                 ["row_no", "doc_id", "words", "n_shingles", "bitmap", "begins"])
 
@@ -180,26 +180,46 @@ def may_reach(one: np.ndarray, others: np.ndarray, size: np.ndarray | int, sizes
     return size + sizes - apart >= 2 * needed(size, sizes)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
+def _words(maps: list[bytes], length: int) -> np.ndarray:
+    """Bitmaps of `length` bytes or twice as many as rows of that length.
+
+    Halves add up without carry, as if there had been half as many places.
+    """
+    out = np.empty((len(maps), length // 8), np.uint64)
+    long = np.array([len(m) > length for m in maps], bool)
+    out[~long] = np.frombuffer(b"".join(m for m in maps if len(m) == length), np.uint64).reshape(-1, length // 8)
+    halves = np.frombuffer(b"".join(m for m in maps if len(m) > length), np.uint64).reshape(-1, 2, length // 8)
+    out[long] = halves[:, 0] ^ halves[:, 1]
+    return out
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose bitmaps allow for the limit. Sizes differ too little for lengths to differ by more than twice."""
     for batch in batches:
-        if batch.num_rows:
-            fits = may_reach(_matrix(batch["left"]), _matrix(batch["right"]), batch["m"].to_numpy(), batch["n"].to_numpy())
-            yield batch.select(["a", "b"]).filter(pa.array(fits))
+        left, right, m, n = (batch[c] for c in ("left", "right", "m", "n"))
+        shorter = np.minimum(*(pc.binary_length(x).to_numpy() for x in (left, right))) if batch.num_rows else np.zeros(0)
+        for length in np.unique(shorter):
+            at = pa.array(np.flatnonzero(shorter == length))
+            fits = may_reach(_words(left.take(at).to_pylist(), length), _words(right.take(at).to_pylist(), length),
+                             m.take(at).to_numpy(), n.take(at).to_numpy())
+            yield batch.select(["a", "b"]).take(at).filter(pa.array(fits))
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of different groups that meet under a shingle and could reach the limit."""
-    for rows in by_band(batches):
-        bits, n, side, group, node = _matrix(rows["bitmap"]), *(rows[c].to_numpy() for c in ("n", "side", "group", "node"))
-        for i in range(len(node) - 1):
-            far = np.flatnonzero((group[i + 1:] != group[i]) & ((side[i] == WHOLE) | (side[i + 1:] != side[i]))) + i + 1
-            far = far[may_reach(bits[i], bits[far], n[i], n[far])]
-            if len(far):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[i], node[far])), pa.array(np.maximum(node[i], node[far]))], ["a", "b"])
+    for band in by_band(batches):
+        lengths = pc.binary_length(band["bitmap"]).to_numpy()
+        for length in np.unique(lengths):
+            rows = band.filter(pa.array((lengths == length) | (lengths == 2 * length)))
+            own = lengths[(lengths == length) | (lengths == 2 * length)] == length
+            bits = _words(rows["bitmap"].to_pylist(), length)
+            n, side, group, node = (rows[c].to_numpy() for c in ("n", "side", "group", "node"))
+            for i in range(len(node) - 1):
+                far = np.flatnonzero((group[i + 1:] != group[i]) & (own[i] | own[i + 1:])
+                                     & ((side[i] == WHOLE) | (side[i + 1:] != side[i]))) + i + 1
+                far = far[may_reach(bits[i], bits[far], n[i], n[far])]
+                if len(far):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[i], node[far])), pa.array(np.maximum(node[i], node[far]))], ["a", "b"])
 
 
 def _descend(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -46,3 +46,18 @@ def test_sets_of_similar_size_meet_whatever_the_batches():
                    for i in range(0, len(rows), size)]
         met = [tuple(x.values()) for b in ngram_join._meet(iter(batches)) for x in b.to_pylist()]
         assert met == [(1, 100, 1, 1), (1, 124, 2, 1), (1, 126, 3, 3), (4, 9, 7, 7), (4, 9, 8, 7)]
+
+
+def test_bitmaps_never_rule_out_a_link():
+    g = np.random.default_rng(2)
+    for size in (3, 60, 64, 70, 500, 520, 3000):
+        base = np.unique(g.integers(0, 1 << 50, size).astype(np.uint64))
+        sets = [base, *(np.unique(np.concatenate([base[g.random(len(base)) > p], g.integers(0, 1 << 50, int(p * size)).astype(np.uint64)]))
+                        for p in (.02, .05, .1, .11, .5))]
+        n = np.array([len(s) for s in sets])
+        maps = ngram_join.bitmaps(np.repeat(np.arange(len(sets)), n), np.concatenate(sets), n)
+        for i, s in enumerate(sets[1:], 1):
+            length = min(len(maps[0]), len(maps[i]))
+            fits = ngram_join.may_reach(*ngram_join._words([maps[0], maps[i]], length), n[0], n[i])
+            assert fits or 100 * len(np.intersect1d(s, base)) < 80 * len(np.union1d(s, base))
+            assert not fits or i < 5 or size < 10
