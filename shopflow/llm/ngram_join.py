@@ -7,11 +7,12 @@ else. What meets is put into a trie. A set goes down the trie once for all other
 it has in common with a path counts for every set below, and a subtree is left
 as soon as the rest of the sets is too short to reach the limit.
 
-Before texts are fetched for that, pairs whose bitmaps (the parity of the set's hashes in
-as many places as it has hashes, or more) differ in more places than the limit allows go. This loses no link.
-Of the sets that meet under a shingle, all are first compared with a shortest one. Only sets that
-still belong to different groups are then compared with each other, in blocks
-where more than `CROWD` meet.
+Only texts that may be similar are put into tries. Their bitmaps, the parity of a
+set's hashes in as many places as it has hashes or more, must not differ in more places than
+the limit allows, which loses no link. Of the sets that meet under a shingle, all are
+first compared with a shortest one, then those that this left apart with each
+other. What is connected in this way forms a cluster. A cluster's texts are dealt out to tries
+of about `TRIE_SETS` sets; groups that are still apart then meet in pairs of such parts.
 
 Texts with the same words are compared once. Null texts and texts without words
 have no set and are linked with nothing. How rare a shingle is comes from
@@ -39,7 +40,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 MOST_BITS = 1 << 15
 CROWD = 4000
-TRIE_SETS = 500
+TRIE_SETS = 1000
 SAMPLED = 64
 #: Shingles that more of the sampled texts hold come last; at most MOST_KNOWN of them are told apart.
 FREQUENT = 4
@@ -206,53 +207,57 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups that meet under a shingle and could reach the limit."""
+    """Pairs that meet under a shingle and could reach the limit: as many as it takes to connect their groups."""
     for band in by_band(batches):
         lengths = pc.binary_length(band["bitmap"]).to_numpy()
+        all_groups, edges = np.unique(band["group"].to_numpy(), return_inverse=True)[1], []
         for length in np.unique(lengths):
-            rows = band.filter(pa.array((lengths == length) | (lengths == 2 * length)))
-            own = lengths[(lengths == length) | (lengths == 2 * length)] == length
+            at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+            rows, own = band.take(pa.array(at)), lengths[at] == length
             bits = _words(rows["bitmap"].to_pylist(), length)
-            n, side, group, node = (rows[c].to_numpy() for c in ("n", "side", "group", "node"))
+            n, side, node = (rows[c].to_numpy() for c in ("n", "side", "node"))
             for i in range(len(node) - 1):
+                group = all_groups[at]
                 far = np.flatnonzero((group[i + 1:] != group[i]) & (own[i] | own[i + 1:])
                                      & ((side[i] == WHOLE) | (side[i + 1:] != side[i]))) + i + 1
                 far = far[may_reach(bits[i], bits[far], n[i], n[far])]
                 if len(far):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[i], node[far])), pa.array(np.maximum(node[i], node[far]))], ["a", "b"])
+                    edges += [(node[i], node[j]) for j in far[np.unique(group[far], return_index=True)[1]]]
+                    all_groups[np.isin(all_groups, group[far])] = group[i]
+        if edges:
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(x, np.int64)) for x in zip(*edges)], ["a", "b"])
 
 
-def _descend(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Send each leading set down a trie of the sets that follow it."""
-    probe, at, nodes, sets = None, None, [], []
+def _join(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Links between the groups of each band's texts, found by sending sets down a trie of all.
 
-    def links() -> pa.RecordBatch:
-        found = Trie(sets).linked(probe) if sets else []
-        return pa.RecordBatch.from_arrays([pa.array([at] * len(found), pa.int64()), pa.array([nodes[i] for i in found], pa.int64())], ["a", "b"])
-
-    for batch in batches:
-        a, b, leads = (batch[c].to_pylist() for c in ("a", "b", "leads"))
-        for block in tb.blocks(batch):
-            row, hashes, _ = shingles(block, size)
-            for i, own in enumerate(np.split(hashes, np.searchsorted(row, np.arange(1, block.rows))), block.first):
-                if leads[i]:
-                    yield links()
-                    probe, at, nodes, sets = own, a[i], [], []
-                else:
-                    nodes.append(b[i])
-                    sets.append(own)
-    yield links()
-
-
-def _joined(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """The pairs (a, b) that reach the limit, by one trie for up to about TRIE_SETS partners of each a."""
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / TRIE_SETS).alias("parts"))
-    members = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
-    roles = (members.select(F.col("b").alias("node"), "a", "b", "part", F.lit(False).alias("leads"))
-             .unionByName(members.select("a", "part").distinct().select(
-                 F.col("a").alias("node"), "a", F.col("a").alias("b"), "part", F.lit(True).alias("leads"))))
-    return stored(roles.join(texts, "node").repartition("a", "part").sortWithinPartitions("a", "part", F.desc("leads"))
-                  .select("a", "b", "leads", "text").mapInArrow(partial(_descend, size=size), "a long, b long"), "joined")
+    A set of the smallest group goes next, until all that haven't gone belong to one group.
+    """
+    for rows in by_band(batches):
+        sets: list[np.ndarray] = []
+        for batch in rows.combine_chunks().to_batches():
+            for block in tb.blocks(batch):
+                row, hashes, _ = shingles(block, size)
+                sets += np.split(hashes, np.searchsorted(row, np.arange(1, block.rows)))
+        node, group, links = rows["node"].to_numpy(), rows["group"].to_numpy().copy(), []
+        waiting, trie = np.ones(len(node), bool), Trie(sets)
+        while True:
+            left, at, count = np.unique(group[waiting], return_index=True, return_counts=True)
+            if len(left) < 2:
+                break
+            i = int(np.flatnonzero(waiting)[at[count.argmin()]])
+            waiting[i] = False
+            for j in trie.linked(sets[i]):
+                if group[j] != group[i]:
+                    links.append((node[i], node[j]))
+                    group[group == group[j]] = group[i]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(x, np.int64)) for x in zip(*links)], ["a", "b"])
+
+
+def _joined(tasks: DataFrame, texts: DataFrame, size: int, label: str) -> DataFrame:
+    return stored(tasks.select("band", "node", "group").join(texts, "node").repartition("band").sortWithinPartitions("band")
+                  .mapInArrow(partial(_join, size=size), "a long, b long"), label)
 
 
 def ngram_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -267,22 +272,27 @@ def ngram_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
     sets = classes.select(F.col("one.row_no").alias("node"), F.col("one.n_shingles").alias("n"), "one.bitmap", "one.begins")
     met = stored(sets.select(F.explode("begins").alias("shingle"), "n", "node").repartition("shingle")
                  .sortWithinPartitions("shingle", "n", "node").mapInArrow(_meet, "shingle long, n long, node long, lead long"), "met")
-    texts = stored(rows.join(met.select(F.col("node").alias("row_no")).distinct(), "row_no")
-                   .select(F.col("row_no").alias("node"), "text"), "met-texts")
     marks = sets.select("node", "n", "bitmap")
     stars = met.filter("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    likely = (stars.join(marks.toDF("a", "m", "left"), "a").join(marks.toDF("b", "n", "right"), "b")
-              .select("a", "b", "m", "n", "left", "right").mapInArrow(_likely, "a long, b long"))
-    links = _joined(stored(likely, "likely"), texts, shingle_words)
-    placed = met.select(F.col("shingle").alias("band"), "node").join(groups_of(links), "node", "left").withColumn(
+    likely = stored(stars.join(marks.toDF("a", "m", "left"), "a").join(marks.toDF("b", "n", "right"), "b")
+                    .select("a", "b", "m", "n", "left", "right").mapInArrow(_likely, "a long, b long"), "likely")
+    placed = met.select(F.col("shingle").alias("band"), "node").join(groups_of(likely), "node", "left").withColumn(
         "group", F.coalesce("group", "node"))
     split = placed.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count("*").alias("many")).filter("lo != hi")
     apart = stored(placed.join(split.select("band", "many"), "band"), "apart")
     tasks = (apart.filter(F.col("many") <= CROWD).drop("many").withColumn("side", F.lit(WHOLE))
              .unionByName(in_blocks(apart.filter(F.col("many") > CROWD).drop("many"), CROWD // 2)))
-    across = (tasks.join(marks, "node").select("band", "side", "node", "group", "n", "bitmap")
-              .repartition("band").sortWithinPartitions("band").mapInArrow(_across, "a long, b long").distinct())
-    links = links.unionByName(_joined(stored(across, "across"), texts, shingle_words)).distinct()
+    across = stored(tasks.join(marks, "node").select("band", "side", "node", "group", "n", "bitmap")
+                    .repartition("band").sortWithinPartitions("band").mapInArrow(_across, "a long, b long"), "across")
+    clusters = stored(groups_of(likely.unionByName(across).distinct()).select("node", F.col("group").alias("cluster")), "clusters")
+    texts = stored(rows.join(clusters.select(F.col("node").alias("row_no")), "row_no").select(F.col("row_no").alias("node"), "text"),
+                   "cluster-texts")
+    parts = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TRIE_SETS).alias("parts"))
+    dealt = clusters.join(parts, "cluster").withColumn("band", F.xxhash64("cluster", F.pmod(F.xxhash64("node"), "parts")))
+    links = _joined(dealt.withColumn("group", F.col("node")), texts, shingle_words, "links")
+    open_ = (dealt.filter("parts > 1").select(F.col("cluster").alias("band"), "node").join(groups_of(links), "node", "left")
+             .withColumn("group", F.coalesce("group", "node")))
+    links = links.unionByName(_joined(in_blocks(stored(open_, "dealt-clusters"), TRIE_SETS // 2), texts, shingle_words, "more-links"))
     member = F.coalesce("group", F.col("one.row_no"))
     grouped = classes.join(groups_of(links).withColumnRenamed("node", "at"), F.col("one.row_no") == F.col("at"), "left").select(
         "words", member.alias("group"), "best")
