@@ -8,10 +8,9 @@ becomes smallest. That keeps gaps of all sizes at hand, so most sequences get
 filled exactly.
 
 Pieces are packed in groups of bounded size, dealt out at random; each group
-leaves a few unfilled sequences, which are few against those it fills. Pieces
-above half a sequence, no two of which fit together, come first, the longest at
-the front; the others follow in the order of their checksums. Null texts are empty documents and hold
-the separator alone; equal rows are packed separately.
+leaves a few unfilled sequences, which are few against those it fills. Longer
+pieces come first, since short ones fit the gaps they leave. Null texts are
+empty documents and hold the separator alone; equal rows are packed separately.
 """
 
 from __future__ import annotations
@@ -97,9 +96,9 @@ def pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE
         cut, f"doc_id {id_type.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
-def long_first(lengths: np.ndarray, size: int) -> np.ndarray:
-    """Pieces above half a sequence by falling length, then the others as they come."""
-    return np.argsort(np.where(2 * lengths > size, -lengths, 0), kind="stable")
+def long_first(lengths: np.ndarray) -> np.ndarray:
+    """Pieces by falling length."""
+    return np.argsort(-lengths, kind="stable")
 
 
 def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +141,7 @@ def pack(pieces_: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_piece
 
     def fill(key: tuple, group: pa.Table) -> pa.Table:
         group = group.drop_columns("_group").sort_by([(c, "ascending") for c in ("ids_crc32", "doc_id", "piece")])
-        group = group.take(pa.array(long_first(group["length"].to_numpy(), sequence_tokens)))
+        group = group.take(pa.array(long_first(group["length"].to_numpy())))
         number, offset = place(group["length"].to_numpy(), sequence_tokens)
         return (group.append_column("sequence_id", pa.array(number + (key[0].as_py() << 32)))
                 .append_column("offset", pa.array(offset)))
