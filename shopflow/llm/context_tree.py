@@ -40,8 +40,7 @@ SUBTREE_ROWS = 1 << 16
 SLOT_BITS = 22
 MARK = 0xFF  # never part of UTF-8
 END_WORD = 0
-BLOCK_BYTES = 6 << 20
-SCORE_BYTES = 1 << 20  # each byte takes about 60 while it is scored
+BLOCK_BYTES = 1 << 20  # each byte takes about 60 while it is counted or scored
 
 
 def marked(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -324,7 +323,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, slo
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (held, log10), key, n = model.value
         for batch in batches:
-            for block in tb.blocks(batch, limit=SCORE_BYTES):
+            for block in tb.blocks(batch, limit=BLOCK_BYTES):
                 found, hashes = word_hashes(block)
                 at = np.minimum(np.searchsorted(key, hashes), len(key) - 1)
                 known = key[at] == hashes
