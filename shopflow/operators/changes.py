@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import utc_date
-from shopflow.operators.common import distinct_orders, latest_customers
+from shopflow.operators.common import distinct_orders, holding_counts, latest_customers
 from shopflow.operators.events import current_status, distinct_events
-from shopflow.schema import CANCELLED, DELIVERED, SCHEMAS
+from shopflow.schema import CANCELLED, DELIVERED, FIRST_WAREHOUSE, SCHEMAS
 from shopflow.sources.tables import Tables
 
 
@@ -153,7 +153,31 @@ def cancel_and_restock(t: Tables, order_ids: DataFrame | None = None) -> Change:
     new_orders = (t.customer_orders.join(flag, "order_id", "left")
                   .withColumn("status_id", F.when(F.col("_cancel"), F.lit(CANCELLED)).otherwise(F.col("status_id")))
                   .select(*SCHEMAS["customer_orders"].fieldNames()))
-    return Change(movements, {"customer_orders": new_orders}, {"order_outcomes": judged})
+    inventory = add_to_stock(t, restocked.withColumnRenamed("restocked_units", "units"))
+    return Change(movements, {"customer_orders": new_orders, "inventory": inventory}, {"order_outcomes": judged})
+
+
+def add_to_stock(t: Tables, returned: DataFrame) -> DataFrame:
+    """The inventory after units (product_id, units) came back.
+
+    They go to the count that holds in the product's first warehouse. A product
+    never counted gets a row there that any real count replaces.
+    """
+    first = (holding_counts(t).groupBy("product_id")
+             .agg(F.min(F.struct("warehouse_id", "counted_at", "quantity_on_hand")).alias("_at"))
+             .join(returned.select("product_id", F.col("units").alias("_units")), "product_id"))
+    same = F.lit(True)
+    for c in ("warehouse_id", "counted_at", "quantity_on_hand"):
+        same = same & F.col(c).eqNullSafe(F.col(f"_at.{c}"))
+    columns = SCHEMAS["inventory"].fieldNames()
+    counted = (t.inventory.join(first, "product_id", "left")
+               .withColumn("quantity_on_hand", F.when(F.col("_units").isNotNull() & same,
+                                                      F.coalesce("quantity_on_hand", F.lit(0)) + F.col("_units"))
+                           .otherwise(F.col("quantity_on_hand"))).select(*columns))
+    uncounted = (returned.join(t.inventory, "product_id", "left_anti")
+                 .select("product_id", F.lit(FIRST_WAREHOUSE).alias("warehouse_id"),
+                         F.col("units").cast("long").alias("quantity_on_hand"), F.timestamp_seconds(F.lit(0)).alias("counted_at")))
+    return counted.unionByName(uncounted)
 
 
 # --- deactivation -----------------------------------------------------------

@@ -122,6 +122,12 @@ def latest_customers(t: Tables, cols: list[str] | None = None) -> DataFrame:
                          CUSTOMER_ATTRS).select("customer_id", *(cols or CUSTOMER_ATTRS))
 
 
+def holding_counts(t: Tables) -> DataFrame:
+    """The count that holds for each product and warehouse: the latest, of equally late ones the largest."""
+    return latest_by_key(t.inventory, ["product_id", "warehouse_id"], [F.col("counted_at"), F.col("quantity_on_hand")],
+                         ["counted_at", "quantity_on_hand"])
+
+
 def product_categories(t: Tables, cols: tuple[str, ...] = ()) -> DataFrame:
     """product_id with its category_name (null when missing or unknown)."""
     cats = lookup(t.product_category.select("category_id", "category_name"))

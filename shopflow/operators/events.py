@@ -7,11 +7,13 @@ events, so late and redelivered events give the same answer as a clean feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions import month_start, utc_date
-from shopflow.operators.common import distinct_orders, latest_by_key
+from shopflow.operators.common import distinct_orders, latest_by_key, lookup
 from shopflow.operators.ranking import group_quantile_disc
 from shopflow.schema import CANCELLED, DELIVERED, SHIPPED
 from shopflow.sources.tables import Tables
@@ -100,3 +102,35 @@ def supplier_delivery_performance(t: Tables) -> DataFrame:
     median = group_quantile_disc(per, ["supplier_id"], "hours", 0.5, bin_width=1.0, out_col="median_hours")
     return (stats.join(median, "supplier_id")
             .select("supplier_id", "n_orders", "avg_hours", "median_hours", "max_hours"))
+
+
+def daily_order_backlog(t: Tables, first: dt.date, last: dt.date) -> DataFrame:
+    """Open orders at the end of each day, by status, and since when the oldest has been waiting.
+
+    Each order's last event of a day opens a stay in its status that lasts until
+    a later day has another. Stays are added up by their first and last day
+    before any day is looked at, so the sweep over the days grows with the square of
+    their number, never with the orders.
+    """
+    known = distinct_orders(t).select("order_id")
+    ends = (distinct_events(t).join(known, "order_id", "left_semi").withColumn("day", utc_date("event_ts"))
+            .groupBy("order_id", "day").agg(F.max(F.struct("event_ts", "status_id")).alias("_last")))
+    until = F.lead("day").over(Window.partitionBy("order_id").orderBy("day"))
+    after = F.lit(last + dt.timedelta(days=1))
+    open_ = lookup(t.order_status.filter(~F.col("is_final")).select("status_id"))
+    stays = (ends.select(F.greatest("day", F.lit(first)).alias("begin"), F.least(F.coalesce(until, after), after).alias("end"), "_last.*")
+             .filter("begin < end").join(open_, "status_id")
+             .groupBy("status_id", "begin", "end").agg(F.count("*").alias("n"), F.min("event_ts").alias("since")))
+    days = F.explode(F.sequence("begin", F.date_sub("end", 1))).alias("day")
+    begun = stays.groupBy("status_id", "begin").agg(F.max("end").alias("end"))
+    oldest = begun.select("status_id", "begin", days).groupBy("status_id", "day").agg(F.min("begin").alias("begin"))
+    waiting = (oldest.join(stays, ["status_id", "begin"]).filter(F.col("day") < F.col("end"))
+               .groupBy("day", "status_id").agg(F.min("since").alias("waiting_since")))
+    steps = (stays.select("status_id", F.col("begin").alias("day"), "n")
+             .union(stays.select("status_id", "end", -F.col("n"))).groupBy("status_id", "day").agg(F.sum("n").alias("n")))
+    sofar = Window.partitionBy("status_id").orderBy("day")
+    levels = steps.select("status_id", "day", F.sum("n").over(sofar).alias("n_orders"),
+                          F.coalesce(F.lead("day").over(sofar), after).alias("next"))
+    return (levels.filter("n_orders > 0 and day < next")
+            .select("status_id", "n_orders", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"))
+            .join(waiting, ["day", "status_id"]).select("day", "status_id", "n_orders", "waiting_since"))

@@ -16,7 +16,7 @@ from shopflow.functions import age_years, month_start, utc_date, utc_day_start
 from shopflow.operators.common import (
     distinct_lines,
     distinct_orders,
-    latest_by_key,
+    holding_counts,
     orders_where,
     latest_customers,
     lookup,
@@ -389,10 +389,7 @@ def orders_after_deactivation(t: Tables) -> DataFrame:
 
 def stock_position(t: Tables) -> DataFrame:
     """Stock on hand per product from the latest count per warehouse."""
-    holding = latest_by_key(t.inventory, ["product_id", "warehouse_id"],
-                            [F.col("counted_at"), F.col("quantity_on_hand")],
-                            ["counted_at", "quantity_on_hand"])
-    return (holding.groupBy("product_id")
+    return (holding_counts(t).groupBy("product_id")
             .agg(F.coalesce(F.sum("quantity_on_hand"), F.lit(0)).cast("long").alias("quantity_on_hand"),
                  F.count("*").cast("int").alias("n_warehouses"),
                  F.coalesce(F.max(F.col("quantity_on_hand") < 0), F.lit(False)).alias("has_negative"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import events as ops
@@ -103,3 +105,20 @@ SELECT supplier_id, count(*) AS n_orders, avg(hours) AS avg_hours,
        max(hours) FILTER (WHERE rn = CAST(ceil(n / 2.0) AS BIGINT)) AS median_hours, max(hours) AS max_hours
 FROM r GROUP BY supplier_id
 """
+
+
+def daily_order_backlog(spark: SparkSession, path: str, first: str = "2024-01-01", last: str = "2025-12-31") -> DataFrame:
+    """Orders still open at the end of each day, by status, and since when the oldest waits."""
+    return ops.daily_order_backlog(load_tables(spark, path), dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM order_events WHERE order_id IN (SELECT order_id FROM customer_orders)),
+stays AS (SELECT status_id, event_ts, lead(event_ts) OVER (PARTITION BY order_id ORDER BY event_ts, status_id) AS until FROM ev),
+days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT d.day, s.status_id, count(*) AS n_orders, min(s.event_ts) AS waiting_since
+FROM days d JOIN stays s ON s.event_ts < CAST(d.day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'
+  AND (s.until IS NULL OR s.until >= CAST(d.day + 1 AS TIMESTAMP) AT TIME ZONE 'UTC')
+WHERE s.status_id IN (SELECT status_id FROM order_status WHERE NOT is_final)
+GROUP BY d.day, s.status_id
+"""

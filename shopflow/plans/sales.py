@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import sales as ops
+from shopflow.operators.customers import customer_history_scd2
+from shopflow.operators.facts import sales_facts
+from shopflow.plans.customers import CUSTOMER_HISTORY_SCD2_SQL as _HISTORY
 from shopflow.plans.sqlparts import LATEST_CUSTOMERS, ORDERS, SALES, age_sql
+from shopflow.session import new_work_path
 from shopflow.sources import load_tables
 
 # Distinct orders with the value of their sales lines (0 for cancelled
@@ -422,7 +426,7 @@ def stock_position(spark: SparkSession, path: str) -> DataFrame:
     return ops.stock_position(load_tables(spark, path))
 
 
-_HOLDING = """
+HOLDING = """
 holding AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id
                                               ORDER BY counted_at DESC, quantity_on_hand DESC NULLS LAST) AS rn
@@ -434,7 +438,7 @@ stock AS (SELECT product_id, CAST(coalesce(sum(quantity_on_hand), 0) AS BIGINT)
           FROM holding GROUP BY product_id)"""
 
 STOCK_POSITION_SQL = f"""
-WITH {_HOLDING.strip()}
+WITH {HOLDING.strip()}
 SELECT * FROM stock
 """
 
@@ -445,7 +449,7 @@ def low_stock_products(spark: SparkSession, path: str) -> DataFrame:
 
 
 LOW_STOCK_PRODUCTS_SQL = f"""
-WITH {_HOLDING.strip()}, {ORDERS.strip()},
+WITH {HOLDING.strip()}, {ORDERS.strip()},
 lines AS (SELECT DISTINCT i.* FROM order_items i JOIN orders o USING (order_id)
           WHERE o.status_id <> 4 AND o.order_ts >= TIMESTAMPTZ '2025-12-02 00:00:00+00'
             AND o.order_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'
@@ -456,3 +460,26 @@ SELECT s.product_id, CAST(coalesce(st.quantity_on_hand, 0) AS BIGINT) AS quantit
 FROM sold s LEFT JOIN stock st USING (product_id)
 WHERE s.units_30d > coalesce(st.quantity_on_hand, 0)
 """
+
+
+def sales_fact_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the sales warehouse: facts, four dimensions and the order lines that are no sales; return the facts."""
+    t = load_tables(spark, path)
+    out = (out or new_work_path(spark, "sales_warehouse")).rstrip("/")
+    customer_history_scd2(t).write.mode("errorifexists").parquet(f"{out}/customer_versions")
+    facts, aside = sales_facts(t, spark.read.parquet(f"{out}/customer_versions"))
+    tables = {"products": t.products, "suppliers": t.suppliers, "categories": t.product_category, "set_aside": aside, "facts": facts}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return spark.read.schema(facts.schema).parquet(f"{out}/facts")
+
+
+SALES_FACT_TABLE_SQL = f"""
+WITH history AS ({_HISTORY.strip()}), {ORDERS.strip()},
+lines AS (SELECT DISTINCT * FROM order_items WHERE product_id IS NOT NULL AND quantity >= 1 AND unit_price IS NOT NULL),
+versions AS (SELECT o.order_id, coalesce(max(h.version) FILTER (WHERE h.valid_from <= o.order_ts), min(h.version)) AS customer_version
+             FROM orders o LEFT JOIN history h USING (customer_id) GROUP BY o.order_id)
+SELECT l.order_id, l.line_no, CAST(o.order_ts AT TIME ZONE 'UTC' AS DATE) AS order_date, o.customer_id, v.customer_version,
+       l.product_id, p.supplier_id, p.category_id, o.status_id, l.quantity, CAST(l.quantity * l.unit_price AS DECIMAL(18,2)) AS line_total
+FROM lines l JOIN orders o USING (order_id) JOIN versions v USING (order_id) LEFT JOIN products p ON p.product_id = l.product_id
+"""

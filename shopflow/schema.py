@@ -14,6 +14,8 @@ SHIPPED = 2
 DELIVERED = 3
 CANCELLED = 4
 
+FIRST_WAREHOUSE = 1
+
 # Source systems of the customer extracts, in tie-break order: on equal
 # updated_at the first listed source wins.
 SOURCE_ORDER = ("web", "store", "callcenter")
@@ -132,6 +134,18 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Tables that a folder may hold besides the twelve: refill levels, and the
+# reviews admitted so far.
+SIDE_TABLES = ("stock_rules", "stored_reviews")
+SCHEMAS["stock_rules"] = _s(
+    ("product_id", T.LongType()),
+    ("warehouse_id", T.IntegerType()),
+    ("reorder_level", T.LongType()),
+    ("capacity", T.LongType()),
+    ("set_at", T.TimestampType()),
+)
+SCHEMAS["stored_reviews"] = SCHEMAS["reviews"]
+
 # The lookups hold a fixed, tiny number of rows at every scale, so they are
 # the only tables that joins broadcast unconditionally.
 LOOKUPS = ("product_category", "order_status", "payment_method")

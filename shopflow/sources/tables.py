@@ -17,7 +17,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.schema import SCHEMAS, TABLE_NAMES
+from shopflow.schema import SCHEMAS, SIDE_TABLES, TABLE_NAMES
 from shopflow.sources import fs
 
 MARKER = "_TABLES.json"
@@ -73,7 +73,7 @@ class Tables(Mapping[str, DataFrame]):
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle equal to this one except for the given tables."""
-        merged = {n: self[n] for n in self._available()}
+        merged = {n: self[n] for n in [*self._available(), *SIDE_TABLES] if n in TABLE_NAMES or self.holds(n)}
         merged.update(frames)
         return Tables(self.spark, None, merged)
 
@@ -88,6 +88,12 @@ class Tables(Mapping[str, DataFrame]):
             return None
         return fs.absolute(self.spark, self._places.get(name) or table_path(self.path, name))
 
+    def holds(self, name: str) -> bool:
+        """Is the table there? The twelve tables always are, side tables may be."""
+        if name in self._frames or self.path is None:
+            return name in self._frames
+        return fs.exists(self.spark, self._places.get(name) or table_path(self.path, name, self.fmt))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.path is None or name not in SCHEMAS:
@@ -118,7 +124,7 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
 def write_version(t: Tables, changed: Mapping[str, DataFrame], out: str) -> None:
     """A new version of the tables below `out`, to be read by `load_tables`."""
     places = {}
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, *(n for n in SIDE_TABLES if n in changed or t.holds(n))]:
         place = None if name in changed else t.place(name)
         if place is None:
             df = changed[name] if name in changed else t[name]
