@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.operators import accounts
 from shopflow.operators import customers as ops
+from shopflow.plans.changes import publish
 from shopflow.plans.sqlparts import LATEST_CUSTOMERS
 from shopflow.session import new_work_path
 from shopflow.sources import load_tables
@@ -104,3 +106,9 @@ UNION ALL
 SELECT d.{_COLS.replace(', ', ', d.')}, 'unchanged' AS action FROM dim d LEFT JOIN batch b USING (customer_id)
 WHERE b.customer_id IS NULL OR NOT (b.updated_at > d.updated_at)
 """
+
+
+def merge_duplicate_accounts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Merge the accounts of each person and publish the tables under the surviving ids; one row per merged account."""
+    t = load_tables(spark, path)
+    return publish(t, accounts.merge_duplicate_accounts(t), out, "merged_accounts")

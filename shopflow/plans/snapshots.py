@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopflow.functions import utc_day_start
+from shopflow.operators.changes import delete_delivered_orders
+from shopflow.schema import TABLE_NAMES
 from shopflow.session import new_work_path
 from shopflow.sources import load_tables
+from shopflow.sources.increments import read_backup, write_increment
 from shopflow.sources.ingest import ingest_tables
 from shopflow.sources.snapshot import read_snapshot, verify_snapshot, write_snapshot
 
@@ -33,7 +38,6 @@ def ingest_raw_tables(spark: SparkSession, path: str, out: str | None = None) ->
 
 
 def _counts_sql(expr: str) -> str:
-    from shopflow.schema import TABLE_NAMES
     return "\nUNION ALL\n".join(expr.format(name=n) for n in TABLE_NAMES)
 
 
@@ -76,3 +80,21 @@ SELECT c.table_name, c.rows_read, c.d AS rows_distinct,
        c.d - coalesce(k.n, 0) AS rows_accepted, coalesce(k.n, 0) AS rows_rejected
 FROM counts c LEFT JOIN checked k ON k.t = c.table_name
 """
+
+
+def incremental_backup(spark: SparkSession, path: str, since: str = "2025-12-01", out: str | None = None) -> DataFrame:
+    """Back up the tables as they were before `since` in full, then what has changed up to now, and restore both.
+
+    What changed are the orders, events and reviews that came in, and the
+    delivered orders that were deleted on request.
+    """
+    out = (out or new_work_path(spark, "backup")).rstrip("/")
+    t, start = load_tables(spark, path), utc_day_start(since)
+    names = (*TABLE_NAMES, "stock_rules")
+    arrival = {"customer_orders": "ingested_at", "order_events": "received_at", "reviews": "submitted_at"}
+    earlier = t.replace(**{name: t[name].filter(F.col(at) < start) for name, at in arrival.items()})
+    write_snapshot(earlier, f"{out}/full", names)
+    now = t.replace(**delete_delivered_orders(t).tables)
+    stored = write_increment(now, f"{out}/full", f"{out}/increment")
+    checked = verify_snapshot(read_backup(spark, f"{out}/increment"), now)
+    return stored.join(checked.select("table_name", "same_rows"), "table_name")
