@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import changes as ops
+from shopflow.operators.nightly import changes_between, nightly_update
 from shopflow.plans.sqlparts import LATEST_CUSTOMERS
 from shopflow.session import new_work_path
 from shopflow.sources import load_tables
@@ -179,3 +180,11 @@ SELECT o.order_id, o.status_id AS old_status_id, coalesce(cur.status_id, o.statu
        cur.event_ts AS status_ts, coalesce(cur.status_id, o.status_id) <> o.status_id AS changed
 FROM o LEFT JOIN cur USING (order_id)
 """
+
+
+def nightly_database_update(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Apply all feeds, publish the next version of the database and return what differs in it."""
+    t = load_tables(spark, path)
+    out = out or new_work_path(spark, "nightly_update")
+    publish(t, nightly_update(t), out, "nightly_update")
+    return changes_between(t, load_tables(spark, out))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators.versions import applied, changed_entities, difference
-from shopflow.plans import customers, snapshots
+from shopflow.plans import changes, customers, sales, snapshots
 from shopflow.sources import load_tables
 from shopflow.sources.increments import INCREMENT, read_backup
 from shopflow.sources.snapshot import SnapshotError
@@ -64,3 +64,28 @@ def test_merged_accounts_keep_every_row(spark, scale, request):
     orders = before.customer_orders.join(merged, "customer_id").select("order_id").distinct().count()
     assert merged.agg(F.sum("orders_moved")).first()[0] == orders
     assert customers.merge_duplicate_accounts(spark, out, target()).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_a_second_nightly_update_changes_nothing(spark, scale, request):
+    path, first, second = request.getfixturevalue(scale), target(), target()
+    found = changes.nightly_database_update(spark, path, first)
+    kinds = {(r["table_name"], r["change"]) for r in found.select("table_name", "change").distinct().collect()}
+    assert {("customer_orders", "deleted"), ("customer_orders", "updated"), ("reviews", "inserted"), ("customers", "updated")} <= kinds
+    assert found.count() == found.select("table_name", "entity_id").distinct().count()
+    before, after = load_tables(spark, path), load_tables(spark, first)
+    cancelled = before.order_events.filter("status_id = 4").select("order_id").union(
+        before.customer_orders.filter("status_id = 4").select("order_id"))
+    assert after.customer_orders.join(cancelled, "order_id", "left_semi").filter("status_id != 4").isEmpty()
+    deleted = found.filter("table_name = 'customer_orders' and change = 'deleted'").select(F.col("entity_id").alias("order_id"))
+    assert after.order_items.join(deleted, "order_id", "left_semi").isEmpty()
+    assert changes.nightly_database_update(spark, first, second).count() == 0
+    assert same(load_tables(spark, second).inventory, after.inventory)
+
+
+def test_restocked_units_are_in_the_next_version(spark, sf0001):
+    out = target()
+    moved = changes.cancel_and_restock(spark, sf0001, out)
+    stock = lambda path: sales.stock_position(spark, path).agg(F.sum("quantity_on_hand")).first()[0]
+    assert stock(out) - stock(sf0001) == moved.agg(F.sum("restocked_units")).first()[0] > 0
+    assert changes.cancel_and_restock(spark, out, target()).count() == 0
