@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import analytics as ops
 from shopflow.plans.sqlparts import LATEST_CUSTOMERS, ORDERS, age_sql
+from shopflow.operators.search import search_index, update_index
+from shopflow.session import new_work_path
 from shopflow.sources import load_tables
 
 
@@ -161,3 +163,31 @@ bought AS (
 SELECT p.customer_id, p.product_id, (b.customer_id IS NOT NULL) AS is_eligible
 FROM pairs p LEFT JOIN bought b USING (customer_id, product_id)
 """
+
+
+#: Search terms as people type them.
+MISTYPED = ("wireles hedphones", "compct keybord", "CREME serum", "gift crad", "sneeker")
+
+
+def fuzzy_product_search(spark: SparkSession, path: str, terms: tuple[str, ...] = MISTYPED, k: int = 20,
+                         index: str | None = None) -> DataFrame:
+    """The products whose names are most like each term, from an index that is brought up to date first."""
+    index = index or new_work_path(spark, "product_index")
+    update_index(load_tables(spark, path), index)
+    return search_index(spark, index, list(terms), k)
+
+
+def _pieces_sql(text: str) -> str:
+    clean = f"trim(regexp_replace(lower({text}), '[ \\t\\r\\n]+', ' ', 'g'))"
+    return (f"CASE WHEN {clean} <> '' THEN list_distinct(list_transform(range(1, length({clean}) + 2), "
+            f"lambda i: substring('  ' || {clean} || ' ', CAST(i AS BIGINT), 3))) ELSE [] END")
+
+
+FUZZY_PRODUCT_SEARCH_SQL = f"""
+WITH t AS (SELECT term, {_pieces_sql('term')} AS p FROM (SELECT unnest({list(MISTYPED)}) AS term)),
+n AS (SELECT product_id, product_name, {_pieces_sql('product_name')} AS p FROM products WHERE product_name IS NOT NULL),
+s AS (SELECT term, product_id, product_name, CAST(len(list_intersect(t.p, n.p)) AS DOUBLE) AS shared, len(t.p) + len(n.p) AS pieces FROM t, n)
+SELECT * FROM (SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY shared / (pieces - shared) DESC, product_id) AS INTEGER) AS rank,
+                      product_id, product_name, shared / (pieces - shared) AS score
+               FROM s WHERE shared > 0) WHERE rank <= 20
+"""

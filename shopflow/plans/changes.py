@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import changes as ops
+from shopflow.operators.imports import import_orders
 from shopflow.operators.nightly import changes_between, nightly_update
 from shopflow.plans.sqlparts import LATEST_CUSTOMERS
 from shopflow.session import new_work_path
@@ -188,3 +189,24 @@ def nightly_database_update(spark: SparkSession, path: str, out: str | None = No
     out = out or new_work_path(spark, "nightly_update")
     publish(t, nightly_update(t), out, "nightly_update")
     return changes_between(t, load_tables(spark, out))
+
+
+def import_old_orders(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Add the previous shop system's orders to the database and publish it; one row per imported order."""
+    t = load_tables(spark, path)
+    return publish(t, import_orders(t), out, "import_old_orders")
+
+
+IMPORT_OLD_ORDERS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM order_feed),
+e AS (SELECT lower(trim(email)) AS e, min(customer_id) AS id FROM customers WHERE trim(email) <> '' GROUP BY 1),
+known AS (SELECT f.customer_no, min(e.id) AS id FROM f JOIN e ON e.e = lower(trim(f.customer_email)) GROUP BY 1),
+l AS (SELECT f.*, k.id AS known, m.payment_method_id,
+             f.quantity >= 1 AND f.unit_price IS NOT NULL AND f.product_id IN (SELECT product_id FROM products) AS ok
+      FROM f LEFT JOIN known k USING (customer_no)
+      LEFT JOIN payment_method m ON m.method_name = f.payment_method)
+SELECT order_no, min(known) AS customer_id, min(ordered_at) AS order_ts, min(payment_method_id) AS payment_method_id,
+       count(*) FILTER (WHERE ok) AS n_lines, count(*) FILTER (WHERE ok IS NOT true) AS n_rejected,
+       CAST(coalesce(sum(quantity * unit_price) FILTER (WHERE ok), 0) AS DECIMAL(18,2)) AS order_total
+FROM l GROUP BY order_no
+"""

@@ -134,9 +134,29 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Tables that a folder may hold besides the twelve: refill levels, and the
-# reviews admitted so far.
-SIDE_TABLES = ("stock_rules", "stored_reviews")
+# Tables that a folder may hold besides the twelve: refill levels, order lines
+# of the previous shop system, reviews admitted and old orders imported so far.
+SIDE_TABLES = ("stock_rules", "order_feed", "stored_reviews", "imported_orders")
+SCHEMAS["imported_orders"] = _s(("order_no", T.LongType()), ("order_id", T.LongType()))
+
+# Order and customer numbers are the previous system's own.
+SCHEMAS["order_feed"] = _s(
+    ("order_no", T.LongType()),
+    ("line_no", T.IntegerType()),
+    ("ordered_at", T.TimestampType()),
+    ("payment_method", T.StringType()),
+    ("customer_no", T.LongType()),
+    ("customer_name", T.StringType()),
+    ("customer_email", T.StringType()),
+    ("customer_birth_date", T.DateType()),
+    ("customer_country", T.StringType()),
+    ("product_id", T.LongType()),
+    ("product_name", T.StringType()),
+    ("category_name", T.StringType()),
+    ("supplier_id", T.LongType()),
+    ("quantity", T.IntegerType()),
+    ("unit_price", MONEY),
+)
 SCHEMAS["stock_rules"] = _s(
     ("product_id", T.LongType()),
     ("warehouse_id", T.IntegerType()),

@@ -11,8 +11,10 @@ from shopflow.streaming.feeds import (
     hourly_revenue_stream,
     incremental_order_ingest,
     order_status_stream,
+    overdue_order_stream,
     publish_order_status,
     publish_reviews,
+    read_alerts,
     read_hourly_revenue,
     read_ledger,
     restock_stream,
@@ -24,8 +26,10 @@ __all__ = [
     "hourly_revenue_stream",
     "incremental_order_ingest",
     "order_status_stream",
+    "overdue_order_stream",
     "publish_order_status",
     "publish_reviews",
+    "read_alerts",
     "read_hourly_revenue",
     "read_ledger",
     "restock_stream",

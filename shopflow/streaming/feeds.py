@@ -15,15 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.functions import hour_start, line_amount
+from shopflow.functions import hour_start, line_amount, utc_date
 from shopflow.operators.common import distinct_orders
 from shopflow.operators.changes import restock_lines
 from shopflow.operators.reviews import judge_alone
-from shopflow.schema import CANCELLED, SCHEMAS
+from shopflow.schema import CANCELLED, DELIVERED, SCHEMAS
 from shopflow.sources.tables import Tables, write_version
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -171,10 +172,13 @@ def hourly_revenue_stream(t: Tables, landing: str, sink: str, checkpoint: str,
 
     Each order_id passes once through a keyed dedupe, whose state lies in
     RocksDB; however late an order arrives and in whatever order the files
-    are read, it counts. Each micro-batch adds the partial sums of its new
-    orders, from their own lines alone.
+    are read, it counts. Each micro-batch stores the partial sums of its new
+    orders (`parts`) and then writes the hours of the days it touched anew
+    (`windows`, a folder for each day), so the table always has one row for
+    each hour and a replayed batch changes nothing.
     """
     _use_rocksdb(t.spark)
+    sink = sink.rstrip("/")
     firsts = (read_feed(t.spark, landing, "customer_orders", max_files_per_trigger)
               .dropDuplicates(["order_id"]))
 
@@ -187,14 +191,73 @@ def hourly_revenue_stream(t: Tables, landing: str, sink: str, checkpoint: str,
                 .agg(F.count("*").alias("n_orders"),
                      F.coalesce(F.sum("_v"), F.lit(0)).cast("decimal(28,2)").alias("gross_value")))
 
-    writer = firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_per_batch(sink, build))
-    return _trigger(writer, available_now).start()
+    add_part = _per_batch(f"{sink}/parts", build)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)  # read twice; its keyed dedupe should run once
+        try:
+            add_part(batch, batch_id)
+        finally:
+            batch.unpersist()
+        parts = _read_batches(t.spark, f"{sink}/parts", HOURLY_SCHEMA).withColumn("day", utc_date("window_start"))
+        touched = parts.filter(F.col(_BATCH_SCHEMA) == batch_id).select("day").distinct()
+        (parts.join(touched, "day", "left_semi").groupBy("day", "window_start")
+         .agg(F.sum("n_orders").alias("n_orders"), F.sum("gross_value").cast("decimal(28,2)").alias("gross_value"))
+         .repartition("day").write.partitionBy("day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{sink}/windows"))
+
+    return _trigger(firsts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run), available_now).start()
 
 
 def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
-    return (_read_batches(spark, sink, HOURLY_SCHEMA).groupBy("window_start")
-            .agg(F.sum("n_orders").cast("long").alias("n_orders"),
-                 F.sum("gross_value").cast("decimal(18,2)").alias("gross_value")))
+    """The windows as they stand."""
+    return (spark.read.schema(f"{HOURLY_SCHEMA}, day date").parquet(f"{sink.rstrip('/')}/windows")
+            .select("window_start", "n_orders", F.col("gross_value").cast("decimal(18,2)").alias("gross_value")))
+
+
+# --- overdue orders --------------------------------------------------------
+
+ARRIVED_SCHEMA = "order_id bigint, status_id int, event_ts timestamp, received_at timestamp"
+ALERT_SCHEMA = "order_id bigint, deadline timestamp, status_id int"
+
+
+def overdue_order_stream(t: Tables, landing: str, sink: str, checkpoint: str, days: int = 7, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """One alert for each order not reported delivered or cancelled within `days` of its placement.
+
+    The feed's latest arrival is the clock. Each micro-batch moves it on and
+    judges the orders whose deadline it passed, by the events that had arrived
+    at the deadline. The clock of earlier batches is stored with their events,
+    so a replayed batch judges the same orders again and rewrites its alerts.
+    """
+    spark, sink = t.spark, sink.rstrip("/")
+    events = read_feed(spark, landing, "order_events", max_files_per_trigger)
+    columns = ["order_id", "status_id", "event_ts", "received_at"]
+    log = _per_batch(f"{sink}/arrived", lambda batch, _: batch.select(*columns))
+
+    def due(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = _read_batches(spark, f"{sink}/arrived", ARRIVED_SCHEMA).filter(F.col(_BATCH_SCHEMA) <= batch_id)
+        clock = arrived.agg(F.max(F.when(F.col(_BATCH_SCHEMA) < batch_id, F.col("received_at"))).alias("before"),
+                            F.max("received_at").alias("now"))
+        deadline = F.timestamp_micros(F.unix_micros("order_ts") + days * 86_400_000_000)
+        passed = (F.col("deadline") < F.col("now")) & (F.col("before").isNull() | (F.col("deadline") >= F.col("before")))
+        orders = (distinct_orders(t).select("order_id", deadline.alias("deadline")).join(F.broadcast(clock), passed)
+                  .select("order_id", "deadline"))
+        known = (orders.join(arrived, "order_id").filter(F.col("received_at") <= F.col("deadline")).groupBy("order_id")
+                 .agg(F.max(F.struct("event_ts", "status_id")).alias("_last"), F.max(F.col("status_id").isin(DELIVERED, CANCELLED)).alias("_done")))
+        return (orders.join(known, "order_id", "left").filter(~F.coalesce("_done", F.lit(False)))
+                .select("order_id", "deadline", F.col("_last.status_id").alias("status_id")))
+
+    alert = _per_batch(f"{sink}/alerts", due)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        log(batch, batch_id)
+        alert(batch, batch_id)
+
+    return _trigger(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run), available_now).start()
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    return _read_batches(spark, f"{sink.rstrip('/')}/alerts", ALERT_SCHEMA).select("order_id", "deadline", "status_id")
 
 
 # --- review admission ------------------------------------------------------

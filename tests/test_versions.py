@@ -8,11 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators.search import search_index, update_index
 from shopflow.operators.versions import applied, changed_entities, difference
 from shopflow.plans import changes, customers, sales, snapshots
 from shopflow.sources import load_tables
 from shopflow.sources.increments import INCREMENT, read_backup
 from shopflow.sources.snapshot import SnapshotError
+from tests.tables import make_tables, product
 
 
 def target() -> str:
@@ -89,3 +91,31 @@ def test_restocked_units_are_in_the_next_version(spark, sf0001):
     stock = lambda path: sales.stock_position(spark, path).agg(F.sum("quantity_on_hand")).first()[0]
     assert stock(out) - stock(sf0001) == moved.agg(F.sum("restocked_units")).first()[0] > 0
     assert changes.cancel_and_restock(spark, out, target()).count() == 0
+
+
+def test_old_orders_are_imported_once(spark, odd):
+    first, second = target(), target()
+    found = changes.import_old_orders(spark, odd, first)
+    before, after = load_tables(spark, odd), load_tables(spark, first)
+    rejected = spark.read.parquet(f"{first}/rejected_lines").count()
+    assert found.agg(F.sum("n_lines") + F.sum("n_rejected")).first()[0] == before.order_feed.distinct().count()
+    assert found.agg(F.sum("n_rejected")).first()[0] == rejected > 0
+    assert after.customer_orders.count() - before.customer_orders.count() == found.count()
+    new = after.customer_orders.filter("channel = 'import'")
+    assert new.join(before.customer_orders, "order_id", "left_semi").isEmpty()
+    assert new.filter("customer_id is not null").join(after.customers, "customer_id", "left_anti").isEmpty()
+    assert changes.import_old_orders(spark, first, second).count() == 0
+    for name in ("customers", "customer_orders", "order_items"):
+        assert load_tables(spark, second)[name].count() == after[name].count()
+
+
+def test_an_updated_index_answers_like_a_new_one(spark):
+    names = ["Wireless Headphones", "wireless  headset", "Gift card", None, " ", "Kompakt-Küche"]
+    old = make_tables(spark, products=[product(i, n) for i, n in enumerate(names)])
+    new = make_tables(spark, products=[product(i, n) for i, n in enumerate(["Gift box", *names[1:5], "wired phone", "Giftcard"]) if i != 1])
+    index, fresh = target(), target()
+    assert (update_index(old, index), update_index(old, index), update_index(new, index), update_index(new, fresh)) == (6, 0, 4, 6)
+    terms = ["gift CRAD", "  gift   crad", "wireles", "küche", "", "zz"]
+    answers = [sorted(map(tuple, search_index(spark, i, terms, 3).collect())) for i in (index, fresh)]
+    assert answers[0] == answers[1] and {a[0] for a in answers[0]} == {"gift CRAD", "  gift   crad", "wireles"}
+    assert [a[1:] for a in answers[0] if a[0] == terms[0]] == [a[1:] for a in answers[0] if a[0] == terms[1]]
