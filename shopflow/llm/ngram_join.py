@@ -41,6 +41,9 @@ PERCENT = 80
 MOST_BITS = 1 << 15
 CROWD = 4000
 TRIE_SETS = 1000
+#: Bands of at most so many sets are compared together, about PAIRS pairs at a time.
+FEW = 24
+PAIRS = 1 << 15
 SAMPLED = 64
 #: Shingles that more of the sampled texts hold come last; at most MOST_KNOWN of them are told apart.
 FREQUENT = 4
@@ -194,38 +197,80 @@ def _words(maps: list[bytes], length: int) -> np.ndarray:
     return out
 
 
+def fits(left: pa.Array, right: pa.Array, m: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For pairs of sets, with their bitmaps and sizes: could they reach the limit?"""
+    out = PERCENT * np.maximum(m, n) <= 100 * np.minimum(m, n)
+    shorter = np.minimum(*(pc.binary_length(x).to_numpy() for x in (left, right)))
+    for length in np.unique(shorter[out]):  # sizes as close as that never differ in length by more than twice
+        at = np.flatnonzero(out & (shorter == length))
+        one, other = (_words(x.take(pa.array(at)).to_pylist(), length) for x in (left, right))
+        out[at] = may_reach(one, other, m[at], n[at])
+    return out
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose bitmaps allow for the limit. Sizes differ too little for lengths to differ by more than twice."""
     for batch in batches:
-        left, right, m, n = (batch[c] for c in ("left", "right", "m", "n"))
-        shorter = np.minimum(*(pc.binary_length(x).to_numpy() for x in (left, right))) if batch.num_rows else np.zeros(0)
-        for length in np.unique(shorter):
-            at = pa.array(np.flatnonzero(shorter == length))
-            fits = may_reach(_words(left.take(at).to_pylist(), length), _words(right.take(at).to_pylist(), length),
-                             m.take(at).to_numpy(), n.take(at).to_numpy())
-            yield batch.select(["a", "b"]).take(at).filter(pa.array(fits))
+        if batch.num_rows:
+            yield batch.select(["a", "b"]).filter(pa.array(
+                fits(batch["left"], batch["right"], batch["m"].to_numpy(), batch["n"].to_numpy())))
+
+
+def _whole_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables that no band crosses, from batches that are ordered by band."""
+    waiting: pa.Table | None = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            band = rows["band"].to_numpy()
+            cut = int(np.flatnonzero(band == band[-1])[0])
+            waiting = rows.slice(cut)
+            if cut:
+                yield rows.slice(0, cut)
+    if waiting is not None:
+        yield waiting
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that meet under a shingle and could reach the limit: as many as it takes to connect their groups."""
-    for band in by_band(batches):
-        lengths = pc.binary_length(band["bitmap"]).to_numpy()
-        all_groups, edges = np.unique(band["group"].to_numpy(), return_inverse=True)[1], []
-        for length in np.unique(lengths):
-            at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
-            rows, own = band.take(pa.array(at)), lengths[at] == length
-            bits = _words(rows["bitmap"].to_pylist(), length)
-            n, side, node = (rows[c].to_numpy() for c in ("n", "side", "node"))
-            for i in range(len(node) - 1):
-                group = all_groups[at]
-                far = np.flatnonzero((group[i + 1:] != group[i]) & (own[i] | own[i + 1:])
-                                     & ((side[i] == WHOLE) | (side[i + 1:] != side[i]))) + i + 1
-                far = far[may_reach(bits[i], bits[far], n[i], n[far])]
-                if len(far):
-                    edges += [(node[i], node[j]) for j in far[np.unique(group[far], return_index=True)[1]]]
-                    all_groups[np.isin(all_groups, group[far])] = group[i]
-        if edges:
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(x, np.int64)) for x in zip(*edges)], ["a", "b"])
+    """Pairs that meet under a shingle and could reach the limit, enough of them to connect their groups."""
+    for rows in _whole_bands(batches):
+        rows = rows.combine_chunks()
+        band, node, group, n = (rows[c].to_numpy() for c in ("band", "node", "group", "n"))
+        edges = [0, *np.flatnonzero(np.diff(band)) + 1, len(band)]
+        few = np.repeat(np.diff(edges) <= FEW, np.diff(edges))
+        bitmap = rows["bitmap"].combine_chunks()
+        for step in range(1, FEW):
+            at = np.flatnonzero((band[step:] == band[:-step]) & (group[step:] != group[:-step]) & few[step:])
+            at = at[PERCENT * np.maximum(n[at], n[at + step]) <= 100 * np.minimum(n[at], n[at + step])]
+            for part in np.array_split(at, 1 + len(at) // PAIRS):
+                if len(part):
+                    found = part[fits(bitmap.take(pa.array(part)), bitmap.take(pa.array(part + step)), n[part], n[part + step])]
+                    yield pa.RecordBatch.from_arrays([pa.array(node[found]), pa.array(node[found + step])], ["a", "b"])
+        for first, end in zip(edges, edges[1:]):
+            if end - first > FEW:
+                pairs = _connected(rows.slice(first, end - first))
+                yield pa.RecordBatch.from_arrays([pa.array(np.array([p[i] for p in pairs], np.int64)) for i in (0, 1)], ["a", "b"])
+
+
+def _connected(band: pa.Table) -> list[tuple[int, int]]:
+    """As many pairs of one band that could reach the limit as it takes to connect their groups."""
+    lengths = pc.binary_length(band["bitmap"]).to_numpy()
+    all_groups, edges = np.unique(band["group"].to_numpy(), return_inverse=True)[1], []
+    for length in np.unique(lengths):
+        at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        rows, own = band.take(pa.array(at)), lengths[at] == length
+        bits = _words(rows["bitmap"].to_pylist(), length)
+        n, side, node = (rows[c].to_numpy() for c in ("n", "side", "node"))
+        for i in range(len(node) - 1):
+            group = all_groups[at]
+            far = np.flatnonzero((group[i + 1:] != group[i]) & (own[i] | own[i + 1:])
+                                 & ((side[i] == WHOLE) | (side[i + 1:] != side[i]))
+                                 & (PERCENT * np.maximum(n[i], n[i + 1:]) <= 100 * np.minimum(n[i], n[i + 1:]))) + i + 1
+            far = far[may_reach(bits[i], bits[far], n[i], n[far])]
+            if len(far):
+                edges += [(node[i], node[j]) for j in far[np.unique(group[far], return_index=True)[1]]]
+                all_groups[np.isin(all_groups, group[far])] = group[i]
+    return edges
 
 
 def _join(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from tests.llm.test_copies import edited, groups, key
 def test_equals_all_pairs(documents, monkeypatch, seed, size, crowd):
     monkeypatch.setattr(ngram_join, "CROWD", crowd)
     monkeypatch.setattr(ngram_join, "TRIE_SETS", min(crowd, 1000))
+    monkeypatch.setattr(ngram_join, "FEW", 24 if seed == 1 else 3)
     monkeypatch.setattr(ngram_join, "SAMPLED", 2)
     rows = edited(seed) + [(1000 + i, t) for i, t in edited(seed)[:20]]
     found = ngram_join.ngram_join(documents(rows), shingle_words=size).collect()
