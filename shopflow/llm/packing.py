@@ -8,8 +8,8 @@ becomes smallest. That keeps gaps of all sizes at hand, so most sequences get
 filled exactly.
 
 Pieces are packed in groups of bounded size, dealt out at random; each group
-leaves a few unfilled sequences, which are few against those it fills. Longer
-pieces come first, since short ones fit the gaps they leave. Null texts are
+leaves a few unfilled sequences, which are few against those it fills. Each group
+is packed in two orders, both with the longest pieces first, and keeps the better one. Null texts are
 empty documents and hold the separator alone; equal rows are packed separately.
 """
 
@@ -96,9 +96,9 @@ def pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE
         cut, f"doc_id {id_type.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
-def long_first(lengths: np.ndarray) -> np.ndarray:
-    """Pieces by falling length."""
-    return np.argsort(-lengths, kind="stable")
+def long_first(lengths: np.ndarray, size: int) -> np.ndarray:
+    """Pieces above half a sequence by falling length, then the others as they come."""
+    return np.argsort(np.where(2 * lengths > size, -lengths, 0), kind="stable")
 
 
 def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +134,15 @@ def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return number, offset
 
 
+def fewest(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order, sequence number and offset of the pieces, in the order of two that fills fewer sequences.
+
+    Which one does depends on the lengths: all by falling length, or only those above half a sequence.
+    """
+    orders = [np.argsort(-lengths, kind="stable"), long_first(lengths, size)]
+    return min(((order, *place(lengths[order], size)) for order in orders), key=lambda x: x[1].max(initial=0))
+
+
 def pack(pieces_: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """The pieces with sequence_id and offset (their place in that sequence)."""
     table = stored(pieces_, "pieces")
@@ -141,8 +150,8 @@ def pack(pieces_: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_piece
 
     def fill(key: tuple, group: pa.Table) -> pa.Table:
         group = group.drop_columns("_group").sort_by([(c, "ascending") for c in ("ids_crc32", "doc_id", "piece")])
-        group = group.take(pa.array(long_first(group["length"].to_numpy())))
-        number, offset = place(group["length"].to_numpy(), sequence_tokens)
+        order, number, offset = fewest(group["length"].to_numpy(), sequence_tokens)
+        group = group.take(pa.array(order))
         return (group.append_column("sequence_id", pa.array(number + (key[0].as_py() << 32)))
                 .append_column("offset", pa.array(offset)))
 

@@ -104,8 +104,10 @@ def test_packed_pieces_rebuild_the_documents(documents, vocabulary):
 def test_packing_wastes_little_and_follows_the_rule():
     g = np.random.default_rng(1)
     lengths = g.integers(1, 2049, 20_000)
-    number, _ = packing.place(lengths[packing.long_first(lengths)], 2048)
+    number, _ = packing.place(lengths[packing.long_first(lengths, 2048)], 2048)
     assert number.max() + 1 <= 1.04 * lengths.sum() / 2048
+    order, best, _ = packing.fewest(lengths, 2048)
+    assert best.max() <= number.max() and sorted(order) == list(range(len(lengths)))
     size, lengths = 12, g.integers(1, 13, 300)
     number, offset = packing.place(lengths, size)
     used: dict[int, int] = {}
