@@ -78,9 +78,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["of_words", "key", "n"])
 
 
-def count_corpus(docs: DataFrame) -> DataFrame:
-    """How often each run of DEPTH + 1 bytes and each word occurs: of_words, key, n."""
-    counted = docs.select("text").mapInArrow(_count, "of_words boolean, key long, n long")
+def count_corpus(docs: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """How often each run of DEPTH + 1 bytes and each word occurs: of_words, key, n.
+
+    Runs that only `others` hold are listed with a count of 0.
+    """
+    columns = "of_words boolean, key long, n long"
+    counted = docs.select("text").mapInArrow(_count, columns)
+    if others is not None:
+        listed = others.select("text").mapInArrow(_count, columns).filter(~F.col("of_words"))
+        counted = counted.union(listed.withColumn("n", F.lit(0).cast("long")))
     return stored(counted.groupBy("of_words", "key").agg(F.sum("n").alias("n")), "corpus-counts")
 
 
@@ -260,13 +267,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def run_chances(grams: DataFrame) -> DataFrame:
     """run (nearest byte first, the next one last), n and log10 of the next byte's chance, for all `grams` (key, n).
 
-    Runs with a count of 0 get a chance without adding to the model.
+    Each key comes once. Runs with a count of 0 get a chance without adding to the model.
     """
     run = F.col("key").bitwiseAND(255)
     for i in range(1, DEPTH + 1):
         run = run + F.shiftleft(F.shiftright("key", 8 * i).bitwiseAND(255), 8 * (DEPTH + 1 - i))
-    runs = stored(grams.groupBy("key").agg(F.sum("n").alias("n")).select(run.alias("run"), "n"), "runs")
-    ordered = runs.repartition(F.shiftright("run", 8 * (DEPTH + 1 - SPLIT))).sortWithinPartitions("run")
+    ordered = grams.select(run.alias("run"), "n").repartition(F.shiftright("run", 8 * (DEPTH + 1 - SPLIT))).sortWithinPartitions("run")
     short = (ordered.mapInArrow(_summaries, "context long, counter long, zeros double, ones double, mixed double")
              .groupBy("context", "counter").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "mixed")])
              .orderBy("context", "counter").toArrow())
@@ -308,14 +314,12 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, slo
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (word
     model), score (context tree, log10) and bits_per_byte.
     """
-    counts = count_corpus(docs.filter(~held_out))
+    counts = count_corpus(docs.filter(~held_out), others=docs.filter(F.coalesce(held_out, F.lit(True))))
     words = counts.filter("of_words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = words.filter((F.col("n") * frequent >= tokens) | (F.col("key") == END_WORD))
     pairs = sorted((r["key"], r["n"]) for r in often.select("key", "n").collect())
-    others = docs.filter(F.coalesce(held_out, F.lit(True))).select("text").mapInArrow(_count, "of_words boolean, key long, n long")
-    chances = run_chances(counts.filter(~F.col("of_words")).select("key", "n").union(
-        others.filter(~F.col("of_words")).select("key", F.lit(0).cast("long"))))
+    chances = run_chances(counts.filter(~F.col("of_words")))
     model = docs.sparkSession.sparkContext.broadcast((
         common_runs(chances, slot_bits),
         np.array([k for k, _ in pairs] or [END_WORD], np.int64), np.array([n for _, n in pairs] or [0], np.int64)))
