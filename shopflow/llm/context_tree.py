@@ -34,7 +34,7 @@ from shopflow.llm.tables import numbered, stored
 
 DEPTH = 5
 NODES = 1 << 16
-FREQUENT = 1 << 16
+FREQUENT = 1 << 20  # at most so many words, of 16 bytes each, are sent to the tasks
 SPLIT = 3
 SUBTREE_ROWS = 1 << 16
 SLOT_BITS = 22
@@ -318,11 +318,11 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, slo
     words = counts.filter("of_words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = words.filter((F.col("n") * frequent >= tokens) | (F.col("key") == END_WORD))
-    pairs = sorted((r["key"], r["n"]) for r in often.select("key", "n").collect())
+    key, n = (c.to_numpy() for c in often.select("key", "n").orderBy("key").toArrow().columns)
+    if not len(key):
+        key, n = np.array([END_WORD]), np.array([0])
     chances = run_chances(counts.filter(~F.col("of_words")))
-    model = docs.sparkSession.sparkContext.broadcast((
-        common_runs(chances, slot_bits),
-        np.array([k for k, _ in pairs] or [END_WORD], np.int64), np.array([n for _, n in pairs] or [0], np.int64)))
+    model = docs.sparkSession.sparkContext.broadcast((common_runs(chances, slot_bits), key, n))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (held, log10), key, n = model.value
