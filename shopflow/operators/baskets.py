@@ -11,13 +11,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.operators.common import open_orders
+from shopflow.operators.common import by_order, open_orders
 from shopflow.sources.tables import Tables
 
 
 def basket_items(t: Tables) -> DataFrame:
     """Distinct (order_id, product_id) of open orders' qualifying lines."""
-    lines = (t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
+    lines = (by_order(t, t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1)))
              .select("order_id", "product_id"))
     return lines.join(open_orders(t).select("order_id"), "order_id").distinct()
 

@@ -28,6 +28,9 @@ from shopflow.functions import line_amount, source_preference
 from shopflow.schema import CANCELLED, DELIVERED, SCHEMAS
 from shopflow.sources.tables import Tables
 
+#: Bytes of the files of orders and lines for each part of their rows.
+PART_BYTES = 4 << 20
+
 CUSTOMER_ATTRS = [f.name for f in SCHEMAS["customers"].fields if f.name != "customer_id"]
 
 
@@ -36,14 +39,25 @@ def lookup(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def by_order(t: Tables, df: DataFrame) -> DataFrame:
+    """`df` dealt out by order_id, into more parts the larger the orders and their lines are.
+
+    Parquet files of orders unfold to a hundred times their size once a task sorts
+    and groups them, so a part is measured by the files and not by the shuffled bytes.
+    Whatever is dealt out here joins and groups by order without another shuffle.
+    """
+    parts = -(-(t.size("customer_orders") + t.size("order_items")) // PART_BYTES)
+    return df.repartition(max(parts, t.spark.sparkContext.defaultParallelism), "order_id")
+
+
 def distinct_orders(t: Tables) -> DataFrame:
     """One row per order_id of customer_orders."""
-    return t.customer_orders.dropDuplicates(["order_id"])
+    return by_order(t, t.customer_orders).dropDuplicates(["order_id"])
 
 
 def orders_where(t: Tables, condition: Column) -> DataFrame:
     """One row per order_id among the orders that meet `condition`."""
-    return t.customer_orders.filter(condition).dropDuplicates(["order_id"])
+    return by_order(t, t.customer_orders.filter(condition)).dropDuplicates(["order_id"])
 
 
 def open_orders(t: Tables) -> DataFrame:
@@ -61,7 +75,7 @@ def delivered_orders(t: Tables) -> DataFrame:
 
 def distinct_lines(t: Tables) -> DataFrame:
     """The distinct order_items rows."""
-    return t.order_items.distinct()
+    return by_order(t, t.order_items).distinct()
 
 
 def is_sales_line() -> Column:
@@ -80,7 +94,7 @@ def sales_lines(t: Tables, order_cols: tuple[str, ...] = ("customer_id", "order_
     if orders is None:
         orders = open_orders(t)
     orders = orders.select("order_id", *order_cols)
-    lines = t.order_items.filter(is_sales_line())
+    lines = by_order(t, t.order_items.filter(is_sales_line()))
     return (lines.join(orders, "order_id")
             .distinct()
             .withColumn("amount", line_amount()))

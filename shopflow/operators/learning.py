@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import utc_date, utc_day_start
-from shopflow.operators.common import money, open_orders, orders_where, product_categories, zero_money
+from shopflow.operators.common import by_order, money, open_orders, orders_where, product_categories, zero_money
 from shopflow.operators.ranking import count_below, top_k_per_group
 from shopflow.operators.reviews import admitted_reviews
 from shopflow.schema import CANCELLED
@@ -33,7 +33,7 @@ from shopflow.sources.tables import Tables
 def daily_category_units(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     """Units sold per (category_name, day) for every category and every day
     from `start` to `end`, 0 on days without sales."""
-    lines = t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
+    lines = by_order(t, t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1)))
     orders = orders_where(t, (F.col("status_id") != CANCELLED) & (F.col("order_ts") >= utc_day_start(start))
                           & (F.col("order_ts") < utc_day_start(end + dt.timedelta(days=1)))
                           ).select("order_id", utc_date("order_ts").alias("day"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shopflow.functions import line_amount, month_start, utc_date
-from shopflow.operators.common import distinct_lines, open_orders
+from shopflow.operators.common import by_order, distinct_lines, open_orders
 from shopflow.sources.tables import Tables
 
 
@@ -61,7 +61,7 @@ def approx_top_products(t: Tables, limit: int = 100, floor_share: float = 0.002)
     cost one row per task); products at or below `floor_share` of all sales
     lines are left out and at most `limit` products are kept.
     """
-    lines = (t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1))
+    lines = (by_order(t, t.order_items.filter(F.col("product_id").isNotNull() & (F.col("quantity") >= 1)))
              .join(open_orders(t).select("order_id"), "order_id").distinct())
     counts = lines.groupBy("product_id").agg(F.count("*").alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total")).select(

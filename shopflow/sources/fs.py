@@ -23,6 +23,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of the files at or below `path`."""
+    fs, p = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it already exists."""
     fs, p = _fs_and_path(spark, path)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,7 @@ class Tables(Mapping[str, DataFrame]):
         self.fmt = fmt
         self._places = dict(places or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._sizes: dict[str, int] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -88,6 +90,14 @@ class Tables(Mapping[str, DataFrame]):
             return None
         return fs.absolute(self.spark, self._places.get(name) or table_path(self.path, name))
 
+    def size(self, name: str) -> int:
+        """Bytes of the files that the table is read from; 0 where it isn't read from files."""
+        if name not in self._sizes:
+            place = self.place(name)
+            places = [place] if place else {unquote(f.rpartition("/")[0]) for f in self[name].inputFiles()}
+            self._sizes[name] = sum(fs.size(self.spark, p) for p in places)
+        return self._sizes[name]
+
     def holds(self, name: str) -> bool:
         """Is the table there? The twelve tables always are, side tables may be."""
         if name in self._frames or self.path is None:
