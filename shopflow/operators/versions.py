@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.session import stored
+
 #: Keys per range. Ids are given in order, so what changes together lies in few ranges.
 RANGE = 4096
 
@@ -44,8 +46,11 @@ def key_range(df: DataFrame) -> Column:
 
 
 def difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of which one version holds more than the other, with `_times`: how many more `after` has."""
-    ranges = _differing(before, after, key_range(before)).select("_key")
+    """The rows of which one version holds more than the other, with `_times`: how many more `after` has.
+
+    The changed ranges are few and stored first, so neither version is shuffled to find its rows in them.
+    """
+    ranges = stored(_differing(before, after, key_range(before)).select("_key"), "changed_ranges")
 
     def changed(df: DataFrame, times: int) -> DataFrame:
         return (df.withColumn("_range", key_range(df)).join(ranges, F.col("_range").eqNullSafe(F.col("_key")), "left_semi")
@@ -57,7 +62,7 @@ def difference(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def applied(before: DataFrame, difference_: DataFrame) -> DataFrame:
     """The later version, from the earlier one and the difference. Rows in ranges without changes are passed through."""
-    ranges = difference_.select(key_range(before).alias("_key")).distinct()
+    ranges = stored(difference_.select(key_range(before).alias("_key")).distinct(), "changed_ranges")
     at = before.withColumn("_range", key_range(before))
     same = F.col("_range").eqNullSafe(F.col("_key"))
     touched = at.join(ranges, same, "left_semi").drop("_range").withColumn("_times", F.lit(1).cast("long"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.functions import utc_day_start
 from shopflow.operators.changes import delete_delivered_orders
 from shopflow.schema import TABLE_NAMES
-from shopflow.session import new_work_path
+from shopflow.session import new_work_path, stored
 from shopflow.sources import load_tables
 from shopflow.sources.increments import read_backup, write_increment
 from shopflow.sources.ingest import ingest_tables
@@ -94,7 +94,8 @@ def incremental_backup(spark: SparkSession, path: str, since: str = "2025-12-01"
     arrival = {"customer_orders": "ingested_at", "order_events": "received_at", "reviews": "submitted_at"}
     earlier = t.replace(**{name: t[name].filter(F.col(at) < start) for name, at in arrival.items()})
     write_snapshot(earlier, f"{out}/full", names)
-    now = t.replace(**delete_delivered_orders(t).tables)
-    stored = write_increment(now, f"{out}/full", f"{out}/increment")
+    # Stored, as the increment and the comparison read them several times.
+    now = t.replace(**{name: stored(df, name) for name, df in delete_delivered_orders(t).tables.items()})
+    counts = write_increment(now, f"{out}/full", f"{out}/increment")
     checked = verify_snapshot(read_backup(spark, f"{out}/increment"), now)
-    return stored.join(checked.select("table_name", "same_rows"), "table_name")
+    return counts.join(checked.select("table_name", "same_rows"), "table_name")

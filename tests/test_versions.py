@@ -38,6 +38,15 @@ def test_difference_and_what_it_restores(spark):
     assert changes == {0: "deleted", 5: "updated", 9000: "updated", None: "updated"}
 
 
+def test_changed_rows_are_found_without_shuffling_either_version(spark):
+    before = spark.range(20000).withColumn("a", F.lit("x"))
+    found = difference(before, before.filter("id != 7"))
+    assert [(r["id"], r["_times"]) for r in found.collect()] == [(7, -1)]
+    for rows in (found, applied(before, found)):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
 def test_backup_restores_the_latest_version(spark, scale, request):
     path, out = request.getfixturevalue(scale), target()
