@@ -21,7 +21,10 @@ INCREMENT = "_INCREMENT.json"
 
 
 def read_backup(spark: SparkSession, backup: str) -> Tables:
-    """The tables of a full backup, or of an increment together with what it builds on."""
+    """The tables of a full backup, or of an increment together with what it builds on.
+
+    For an increment, the session must name a shared work folder.
+    """
     backup = backup.rstrip("/")
     if read_marker(spark, backup) is not None:
         return read_snapshot(spark, backup)
