@@ -7,6 +7,9 @@ versions of the tables it touches plus one outcome per request. Everything is
 derived from the tables as read, so two tables that change together (orders
 and their lines) stay consistent, and applying the same requests again
 changes nothing.
+
+What was decided on each request is stored first. Spark then knows how small it
+is and sends it to the tasks instead of shuffling whole tables to meet it.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import utc_date
 from shopflow.operators.common import distinct_orders, holding_counts, latest_customers
-from shopflow.operators.events import current_status, distinct_events
+from shopflow.operators.events import latest_status
 from shopflow.schema import CANCELLED, DELIVERED, FIRST_WAREHOUSE, SCHEMAS
+from shopflow.session import stored
 from shopflow.sources.tables import Tables
 
 
@@ -94,9 +98,9 @@ def delete_delivered_orders(t: Tables, order_ids: DataFrame | None = None) -> Ch
         order_ids = requests_of(t, "delete_order").select("order_id")
     req = order_ids.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
     status = distinct_orders(t).select("order_id", "status_id")
-    judged = (req.join(status, "order_id", "left")
-              .withColumn("outcome", F.when(F.col("status_id").isNull(), "not_found")
-                          .when(F.col("status_id") != DELIVERED, "not_delivered").otherwise("deleted")))
+    judged = stored(req.join(status, "order_id", "left")
+                    .withColumn("outcome", F.when(F.col("status_id").isNull(), "not_found")
+                                .when(F.col("status_id") != DELIVERED, "not_delivered").otherwise("deleted")), "judged_deletes")
     deleted = judged.filter(F.col("outcome") == "deleted").select("order_id")
     line_counts = (t.order_items.join(deleted, "order_id", "left_semi")
                    .groupBy("order_id").agg(F.count("*").alias("_n")))
@@ -135,14 +139,14 @@ def cancel_and_restock(t: Tables, order_ids: DataFrame | None = None) -> Change:
         order_ids = cancellation_requests(t)
     req = order_ids.select("order_id").distinct()
     status = distinct_orders(t).select("order_id", "status_id")
-    judged = (req.join(status, "order_id", "left")
-              .select("order_id", F.when(F.col("status_id").isNull(), "not_found")
-                      .when(F.col("status_id") == CANCELLED, "already_cancelled")
-                      .otherwise("cancelled").alias("outcome")))
+    judged = stored(req.join(status, "order_id", "left")
+                    .select("order_id", F.when(F.col("status_id").isNull(), "not_found")
+                            .when(F.col("status_id") == CANCELLED, "already_cancelled")
+                            .otherwise("cancelled").alias("outcome")), "judged_cancellations")
     newly = judged.filter(F.col("outcome") == "cancelled").select("order_id")
-    restocked = (restock_lines(t, newly).groupBy("product_id")
-                 .agg(F.sum("quantity").cast("long").alias("restocked_units"))
-                 .filter(F.col("restocked_units") > 0))
+    restocked = stored(restock_lines(t, newly).groupBy("product_id")
+                       .agg(F.sum("quantity").cast("long").alias("restocked_units"))
+                       .filter(F.col("restocked_units") > 0), "restocked_units")
     stock = (t.inventory.distinct().groupBy("product_id")
              .agg(F.sum(F.coalesce("quantity_on_hand", F.lit(0))).cast("long").alias("stock_before")))
     movements = (restocked.join(stock, "product_id", "left")
@@ -197,7 +201,7 @@ def deactivate_customers(t: Tables, requests: DataFrame | None = None) -> Change
     judged = req.join(state, "customer_id", "left")
     outcome = (F.when(F.col("_found").isNull(), "not_found")
                .when(F.col("is_active") == F.lit(False), "already_inactive").otherwise("deactivated"))
-    judged = judged.withColumn("outcome", outcome)
+    judged = stored(judged.withColumn("outcome", outcome), "judged_deactivations")
     outcomes = judged.select(
         "customer_id", "outcome",
         F.when(F.col("outcome") == "not_found", F.lit(None).cast("boolean")).otherwise(F.lit(False)).alias("is_active"),
@@ -251,11 +255,10 @@ def apply_order_events(t: Tables, events: DataFrame | None = None) -> Change:
     whether it changed; the new orders table; and the events of unknown
     orders, set aside.
     """
-    ev = distinct_events(t) if events is None else events.dropDuplicates(["event_id"])
+    if events is None:
+        events = t.order_events
     orders = distinct_orders(t)
-    known_ids = orders.select("order_id")
-    status = current_status(ev.join(known_ids, "order_id", "left_semi")).select(
-        "order_id", F.col("status_id").alias("_new"), "status_ts")
+    status = latest_status(events).withColumnRenamed("status_id", "_new")
     report = (orders.select("order_id", F.col("status_id").alias("old_status_id"))
               .join(status, "order_id", "left")
               .select("order_id", "old_status_id",
@@ -264,5 +267,5 @@ def apply_order_events(t: Tables, events: DataFrame | None = None) -> Change:
     new_orders = (t.customer_orders.join(status.select("order_id", "_new"), "order_id", "left")
                   .withColumn("status_id", F.coalesce("_new", "status_id"))
                   .select(*SCHEMAS["customer_orders"].fieldNames()))
-    unknown = ev.join(known_ids, "order_id", "left_anti")
+    unknown = events.join(orders.select("order_id"), "order_id", "left_anti").dropDuplicates(["event_id"])
     return Change(report, {"customer_orders": new_orders}, {"unknown_events": unknown})

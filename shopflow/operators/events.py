@@ -26,6 +26,13 @@ def distinct_events(t: Tables) -> DataFrame:
     return t.order_events.dropDuplicates(["event_id"])
 
 
+def latest_status(events: DataFrame) -> DataFrame:
+    """Per order: status of the latest event (ties to the higher status_id) and
+    its time. Redelivered copies don't change it."""
+    return (events.groupBy("order_id").agg(F.max(F.struct("event_ts", "status_id")).alias("_last"))
+            .select("order_id", "_last.status_id", F.col("_last.event_ts").alias("status_ts")))
+
+
 def current_status(events: DataFrame) -> DataFrame:
     """Per order: status of the latest event (ties to the higher status_id),
     its time, the number of events and the latest arrival."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow import session
 from shopflow.operators.common import delivered_pairs
 from shopflow.schema import SCHEMAS
 from shopflow.sources.tables import Tables
@@ -48,7 +49,7 @@ def admit_reviews(t: Tables, submissions: DataFrame | None = None,
     and the stored reviews with the accepted submissions appended once."""
     if submissions is None:
         submissions = t.reviews
-    judged = judge_reviews(t, submissions, stored)
+    judged = session.stored(judge_reviews(t, submissions, stored), "judged_reviews")  # both results read it
     outcomes = judged.select("review_id", "outcome").distinct()
     accepted = judged.filter(F.col("outcome") == "accepted").select(*SCHEMAS["reviews"].fieldNames())
     base = stored if stored is not None else empty_reviews(t)

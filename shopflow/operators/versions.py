@@ -20,22 +20,25 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
 
 
-def _digests(df: DataFrame, key: Column, name: str) -> DataFrame:
-    """Number of rows and sum of their hashes for each key."""
-    return (df.select(key.alias("_key"), row_hash(df).cast("decimal(38,0)").alias("_hash")).groupBy("_key")
-            .agg(F.struct(F.count("*").alias("rows"), F.sum("_hash").alias("hashes")).alias(name)))
+def _differing(before: DataFrame, after: DataFrame, key: Column) -> DataFrame:
+    """_key, _before and _after (numbers of rows) of every key whose rows differ.
 
+    Rows are counted and their hashes added up for both versions at once, those of
+    `before` with a minus, so each row is shuffled at most once and nothing is joined.
+    """
+    def hashes(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(key.alias("_key"), F.lit(sign).alias("_sign"),
+                         (row_hash(df).cast("decimal(20,0)") * sign).alias("_hash"))
 
-def _differing(before: DataFrame, after: DataFrame, key: Column) -> DataFrame:
-    """_key, _old and _new (digests, null where a side has no rows) of every key whose rows differ."""
-    old, new = _digests(before, key, "_old"), _digests(after, key, "_new").withColumnRenamed("_key", "_other")
-    return (old.join(new, F.col("_key").eqNullSafe(F.col("_other")), "full").filter(~F.col("_old").eqNullSafe(F.col("_new")))
-            .select(F.coalesce("_key", "_other").alias("_key"), "_old", "_new"))
+    return (hashes(before, -1).union(hashes(after, 1)).groupBy("_key")
+            .agg(F.count(F.when(F.col("_sign") < 0, 1)).alias("_before"), F.count(F.when(F.col("_sign") > 0, 1)).alias("_after"),
+                 F.sum("_hash").alias("_hashes"))
+            .filter((F.col("_before") != F.col("_after")) | (F.col("_hashes") != 0)).drop("_hashes"))
 
 
 def changed_entities(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """entity_id and change (inserted, deleted or updated) of every key whose rows differ."""
-    change = F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "deleted").otherwise("updated")
+    change = F.when(F.col("_before") == 0, "inserted").when(F.col("_after") == 0, "deleted").otherwise("updated")
     return _differing(before, after, F.col(key)).select(F.col("_key").cast("long").alias("entity_id"), change.alias("change"))
 
 

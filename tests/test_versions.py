@@ -8,13 +8,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators.changes import cancel_and_restock, delete_delivered_orders
 from shopflow.operators.search import search_index, update_index
 from shopflow.operators.versions import applied, changed_entities, difference
 from shopflow.plans import changes, customers, sales, snapshots
 from shopflow.sources import load_tables
 from shopflow.sources.increments import INCREMENT, read_backup
 from shopflow.sources.snapshot import SnapshotError
-from tests.tables import make_tables, product
+from tests.tables import event, line, make_tables, order, product, ts
 
 
 def target() -> str:
@@ -47,6 +48,25 @@ def test_changed_rows_are_found_without_shuffling_either_version(spark):
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_changed_entities_shuffle_each_row_once(spark):
+    before = spark.range(20000).withColumn("a", F.lit("x"))
+    found = changed_entities(before, before.filter("id != 7"), "id")
+    assert [tuple(r) for r in found.collect()] == [(7, "deleted")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.partition("Initial Plan")[2].count("Exchange") == 1
+
+
+def test_few_requests_meet_the_tables_without_a_shuffle(spark):
+    orders = [order(i, i % 7, status=3) for i in range(3000)]
+    asked = [(i, ts("2025-01-01 00:00:00"), "delete_order", None, i * 9, None, None, "ops") for i in range(300)]
+    events = [event(i, i * 9 + 1, 4, "2025-06-02 00:00:00") for i in range(300)]
+    t = make_tables(spark, customer_orders=orders, order_items=[line(i, 1, i % 5, 1, "2.00") for i in range(3000)],
+                    admin_requests=asked, order_events=events)
+    for rows in (*delete_delivered_orders(t).tables.values(), cancel_and_restock(t).tables["customer_orders"]):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
 def test_backup_restores_the_latest_version(spark, scale, request):
     path, out = request.getfixturevalue(scale), target()
